@@ -19,7 +19,7 @@ from triagekit.functions.presets import (
     SPLIT_NAMES,
     TARGET_PER_CLASS,
 )
-from triagekit.operators import clean, profile, render, sampling
+from triagekit.operators import clean, profile, prompts, render, sampling
 from triagekit.plans.tables import read_table
 from triagekit.session import fresh_dir
 from triagekit.sources import events as event_sources
@@ -189,3 +189,24 @@ def label_response_text(spark: SparkSession, root: str) -> DataFrame:
 def build_instruction_examples(spark: SparkSession, root: str) -> DataFrame:
     """Every clean event as an instruction example, label kept."""
     return render.build_examples(clean_soc_events(spark, root), label_answers(spark, root))
+
+
+# System message of the serving-time chat prompt.
+SERVING_SYSTEM_TEXT = (
+    "You are a SOC triage assistant. Classify the security event, rate its risk, "
+    "explain the evidence and recommend the next step."
+)
+
+
+def chat_serving_prompts(spark: SparkSession, root: str, system_text: str = SERVING_SYSTEM_TEXT) -> DataFrame:
+    """Serving-time chat prompts: system message, the rendered event, assistant marker."""
+    df = clean_soc_events(spark, root)
+    prompt = prompts.serving_prompt(render.render_lines(df), system_text)
+    return df.select("event_id", prompt.alias("prompt"))
+
+
+def write_report_csv(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
+    """Split counts of the capped, split events written as a CSV report and read back."""
+    split = sampling.assign_split(capped_events(spark, root, n))
+    path = files.write_report(profile.split_counts(split), fresh_dir(spark, "split_counts"))
+    return files.read_report(spark, path, "split string, label_binary string, count bigint")
