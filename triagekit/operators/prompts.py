@@ -86,7 +86,7 @@ def chat_text(
     """One chat-template text per conversation: ``conv, n_messages, text``.
 
     Turns are ordered by ``turn`` then ``tie_break`` columns, then role and
-    content.  Roles outside ``roles`` are skipped (exact match); NULL content
+    content, NULLs last.  Roles outside ``roles`` are skipped (exact match); NULL content
     renders as empty.  With ``generation_prompt`` the assistant marker follows the
     last turn even when that turn was skipped.  ``distinct_rows`` counts exact
     repeated rows once.
@@ -94,15 +94,19 @@ def chat_text(
     One shuffle by conversation: each task collects its conversations' turns,
     sorts them and joins the strings, all with built-in higher-order functions.
     """
+    # Sort key: each field preceded by its NULL flag, so NULLs sort last.
     fields = [turn, *tie_break, role, content]
-    msg = F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(fields)])
+    parts = []
+    for i, c in enumerate(fields):
+        parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"f{i}")]
+    msg = F.struct(*parts)
     collected = F.collect_list(msg)
     if distinct_rows:
         collected = F.array_distinct(collected)
     grouped = df.groupBy(conv).agg(F.array_sort(collected).alias("_msgs"))
     role_f, content_f = f"f{len(fields) - 2}", f"f{len(fields) - 1}"
     allowed = F.array(*[F.lit(r) for r in roles])
-    kept = F.filter("_msgs", lambda m: F.array_contains(allowed, m[role_f]))
+    kept = F.filter("_msgs", lambda m: F.coalesce(F.array_contains(allowed, m[role_f]), F.lit(False)))
     rendered = F.transform(
         kept,
         lambda m: F.concat(

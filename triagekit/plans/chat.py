@@ -18,3 +18,26 @@ def conversation_chat_text(spark: SparkSession, root: str) -> DataFrame:
     """The same serialisation over a generic conversation table (``conversations``)."""
     conv = read_table(spark, root, "conversations")
     return prompts.chat_text(conv, content="text")
+
+
+# Reference SQL (DuckDB): one chat-template text per analyst conversation.
+CHAT_TRANSCRIPT_TEXT_SQL = """
+WITH d AS (SELECT DISTINCT conv_id, turn, sent_at, role, content FROM chat_turns)
+SELECT conv_id,
+       CAST(count(*) FILTER (WHERE role IN ('system', 'user', 'assistant')) AS INTEGER) AS n_messages,
+       coalesce(string_agg('<|' || role || '|>' || chr(10) || coalesce(content, '') || '</s>' || chr(10), ''
+                           ORDER BY turn, sent_at, role, content)
+                FILTER (WHERE role IN ('system', 'user', 'assistant')), '') AS text
+FROM d GROUP BY conv_id
+"""
+
+# Reference SQL (DuckDB): the same serialisation over the conversations table.
+CONVERSATION_CHAT_TEXT_SQL = """
+WITH d AS (SELECT DISTINCT conv_id, turn, role, text FROM conversations)
+SELECT conv_id,
+       CAST(count(*) FILTER (WHERE role IN ('system', 'user', 'assistant')) AS INTEGER) AS n_messages,
+       coalesce(string_agg('<|' || role || '|>' || chr(10) || coalesce(text, '') || '</s>' || chr(10), ''
+                           ORDER BY turn, role, text)
+                FILTER (WHERE role IN ('system', 'user', 'assistant')), '') AS text
+FROM d GROUP BY conv_id
+"""

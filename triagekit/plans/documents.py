@@ -31,3 +31,38 @@ def quality_label_split_matrix(spark: SparkSession, root: str) -> DataFrame:
     return profile.split_label_matrix(
         split.withColumn("_cls", cls), ("q0", "q1", "other"), label="_cls", splits=SPLIT_NAMES
     )
+
+
+def _histogram_sql():
+    from triagekit.plans.events import histogram_sql
+
+    return histogram_sql("SELECT length(text) AS x FROM documents", "x")
+
+
+# Reference SQL (DuckDB): fifty bins of document length.
+DOCUMENT_LENGTH_HISTOGRAM_SQL = _histogram_sql()
+
+_U_DOC = "(('0x' || substr(md5('{salt}:' || CAST(doc_id AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
+
+# Reference SQL: at most 50000 keyed-random documents per language.
+CAP_DOCUMENTS_PER_LANGUAGE_SQL = f"""
+SELECT doc_id, lang FROM (
+  SELECT doc_id, lang, row_number() OVER (PARTITION BY lang ORDER BY {_U_DOC.format(salt='cap:42')}, doc_id) AS rk
+  FROM documents
+) WHERE rk <= 50000
+"""
+
+# Reference SQL: quality classes per keyed split.
+QUALITY_LABEL_SPLIT_MATRIX_SQL = f"""
+WITH s AS (
+  SELECT quality, CASE WHEN {_U_DOC.format(salt='split:123')} < 0.90 THEN 'train'
+                       WHEN {_U_DOC.format(salt='split:123')} < 0.95 THEN 'validation' ELSE 'test' END AS split
+  FROM labels
+)
+SELECT sp.split,
+       count(s.split) FILTER (WHERE s.quality = 0) AS q0,
+       count(s.split) FILTER (WHERE s.quality = 1) AS q1,
+       count(s.split) FILTER (WHERE s.quality IS NULL OR s.quality NOT IN (0, 1)) AS other
+FROM (VALUES ('train'), ('validation'), ('test')) AS sp(split) LEFT JOIN s ON s.split = sp.split
+GROUP BY sp.split
+"""

@@ -210,3 +210,147 @@ def write_report_csv(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS)
     split = sampling.assign_split(capped_events(spark, root, n))
     path = files.write_report(profile.split_counts(split), fresh_dir(spark, "split_counts"))
     return files.read_report(spark, path, "split string, label_binary string, count bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_U_CAP = "(('0x' || substr(md5('cap:42:' || CAST(event_id AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
+_U_SPLIT = "(('0x' || substr(md5('split:123:' || CAST(event_id AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
+_U_SAMPLE = "(('0x' || substr(md5('sample:42:' || CAST(event_id AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
+
+# Clean events (the shared start of the queries below).
+CLEAN_SQL = clean.CLEAN_EVENTS_SQL
+
+# Clean events per label.
+LABEL_DISTRIBUTION_BEFORE_SQL = f"SELECT label_binary, count(*) AS count FROM ({CLEAN_SQL}) GROUP BY 1"
+
+# Events per label after a cap of 50000.
+LABEL_DISTRIBUTION_AFTER_SQL = f"SELECT label_binary, least(count(*), 50000) AS count FROM ({CLEAN_SQL}) GROUP BY 1"
+
+# Clean events ranked per label by their keyed cap draw; the first 50000 kept.
+CAPPED_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY label_binary ORDER BY {_U_CAP}, event_id) AS _rank
+  FROM ({CLEAN_SQL})
+) WHERE _rank <= 50000
+"""
+
+# The capped events' projected columns.
+CAP_EVENTS_PER_LABEL_SQL = f"""
+SELECT event_id, label_binary, message_sanitized, severity, suspicion_score FROM ({CAPPED_SQL})
+"""
+
+# Capped events with their keyed split.
+ASSIGN_SPLITS_SQL = f"""
+SELECT event_id, label_binary,
+       CASE WHEN {_U_SPLIT} < 0.90 THEN 'train' WHEN {_U_SPLIT} < 0.95 THEN 'validation' ELSE 'test' END AS split
+FROM ({CAPPED_SQL})
+"""
+
+# Capped, split events per split and label, all three splits present.
+BALANCED_SPLIT_MATRIX_SQL = f"""
+SELECT s.split,
+       count(a.split) FILTER (WHERE a.label_binary = 'benign') AS benign,
+       count(a.split) FILTER (WHERE a.label_binary = 'suspicious') AS suspicious,
+       count(a.split) FILTER (WHERE a.label_binary = 'malicious') AS malicious
+FROM (VALUES ('train'), ('validation'), ('test')) AS s(split)
+LEFT JOIN ({ASSIGN_SPLITS_SQL}) a ON a.split = s.split
+GROUP BY s.split
+"""
+
+# Split counts of the capped events, as written to the CSV report.
+WRITE_REPORT_CSV_SQL = f"SELECT split, label_binary, count(*) AS count FROM ({ASSIGN_SPLITS_SQL}) GROUP BY 1, 2"
+
+# Message lengths of clean events.
+_LENGTHS_SQL = f"""
+SELECT event_id, label_binary, CAST(length(message_sanitized) AS INTEGER) AS message_length_chars FROM ({CLEAN_SQL})
+"""
+
+# The keyed 1% sample of message lengths.
+SAMPLE_MESSAGE_LENGTHS_SQL = f"SELECT * FROM ({_LENGTHS_SQL}) WHERE {_U_SAMPLE} < 0.01"
+
+
+def histogram_sql(values_sql: str, column: str, with_share: bool = False) -> str:
+    """DuckDB: the 50-bin equal-width histogram of an integer column."""
+    share = ", count(b.bin) / any_value(st.n) AS share" if with_share else ""
+    return f"""
+WITH x AS (SELECT CAST({column} AS BIGINT) AS x FROM ({values_sql}) WHERE {column} IS NOT NULL),
+st AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM x),
+b AS (SELECT CASE WHEN st.hi = st.lo THEN 25 ELSE least((x.x - st.lo) * 50 // (st.hi - st.lo), 49) END AS bin
+      FROM x CROSS JOIN st),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(50))
+SELECT bins.bin AS bin,
+       any_value(CASE WHEN st.hi = st.lo THEN (st.lo - 0.5) + bins.bin * 1.0 / 50
+                      ELSE st.lo + bins.bin * CAST(st.hi - st.lo AS DOUBLE) / 50 END) AS lower,
+       any_value(CASE WHEN st.hi = st.lo THEN (st.lo - 0.5) + (bins.bin + 1) * 1.0 / 50
+                      ELSE st.lo + (bins.bin + 1) * CAST(st.hi - st.lo AS DOUBLE) / 50 END) AS upper,
+       count(b.bin) AS count{share}
+FROM bins CROSS JOIN st LEFT JOIN b ON b.bin = bins.bin
+WHERE st.n > 0
+GROUP BY bins.bin
+"""
+
+
+# Fifty bins of cleaned message length over all clean events.
+MESSAGE_LENGTH_HISTOGRAM_SQL = histogram_sql(_LENGTHS_SQL, "message_length_chars")
+
+# Fifty bins over the 1% sample, with each bin's share of the sample.
+SAMPLED_LENGTH_HISTOGRAM_SQL = histogram_sql(SAMPLE_MESSAGE_LENGTHS_SQL, "message_length_chars", with_share=True)
+
+# Clean events per source and label.
+LABEL_COUNTS_BY_SOURCE_SQL = f"""
+SELECT vendor_name, product_name, message_type, label_binary, count(*) AS events
+FROM ({CLEAN_SQL}) GROUP BY ALL
+"""
+
+# Per label, the spread of the two scores.
+SCORE_BY_LABEL_PROFILE_SQL = f"""
+SELECT label_binary, count(*) AS rows,
+       count(suspicion_score) AS score_n, min(suspicion_score) AS score_min,
+       max(suspicion_score) AS score_max, avg(suspicion_score) AS score_mean,
+       count(label_confidence) AS conf_n, min(label_confidence) AS conf_min,
+       max(label_confidence) AS conf_max, avg(label_confidence) AS conf_mean
+FROM ({CLEAN_SQL}) GROUP BY label_binary
+"""
+
+
+def render_sql(prefix: str = "") -> str:
+    """DuckDB: the fifteen rendered lines of an event row."""
+    lines = [
+        f"'{caption}: ' || coalesce(CAST({prefix}\"{col}\" AS VARCHAR), '')"
+        for caption, col in render.EVENT_CAPTIONS
+    ]
+    return "(" + " || chr(10) || ".join(lines) + ")"
+
+
+# Each clean event's rendered input text.
+RENDER_EVENT_INPUT_SQL = f"SELECT event_id, {render_sql()} AS input FROM ({CLEAN_SQL})"
+
+# Each clean event's four-line answer.
+LABEL_RESPONSE_TEXT_SQL = f"""
+SELECT e.event_id, e.label_binary, {render.ANSWER_TEXT_SQL} AS output
+FROM ({CLEAN_SQL}) e LEFT JOIN label_answers a ON a.label = e.label_binary
+"""
+
+# Each clean event as an instruction example.
+BUILD_INSTRUCTION_EXAMPLES_SQL = f"""
+SELECT e.event_id, '{render.INSTRUCTION}' AS instruction, {render_sql('e.')} AS input,
+       {render.ANSWER_TEXT_SQL} AS output, e.label_binary
+FROM ({CLEAN_SQL}) e LEFT JOIN label_answers a ON a.label = e.label_binary
+"""
+
+# Serving prompts with the fixed system message.
+CHAT_SERVING_PROMPTS_SQL = f"""
+SELECT event_id, '<|system|>' || chr(10) || '{SERVING_SYSTEM_TEXT}' || '</s>' || chr(10) || '<|user|>' || chr(10)
+       || {render_sql()} || '</s>' || chr(10) || '<|assistant|>' || chr(10) AS prompt
+FROM ({CLEAN_SQL})
+"""
+
+# Both exports conformed and stacked with their source.
+UNION_EVENT_SOURCES_SQL = """
+SELECT 'soc_events' AS source, event_id, label_binary, action, message_sanitized, product_name FROM soc_events
+UNION ALL
+SELECT 'legacy_events' AS source, event_id, label_binary, "Action" AS action, message_sanitized, 'unknown' AS product_name
+FROM legacy_events
+"""

@@ -111,3 +111,72 @@ def write_split_files(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "splits")
     paths = files.write_splits(triage_examples(spark, root), out)
     return files.read_splits(spark, paths)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_NL = "chr(10)"
+_LAYOUT_A = (f"'### Instruction:' || {_NL} || instruction || {_NL} || {_NL} || '### Cybersecurity Event:' || {_NL}"
+             f" || input || {_NL} || {_NL} || '### Response:' || {_NL} || output")
+_LAYOUT_B = (f"'### Instruction:' || {_NL} || instruction || {_NL} || {_NL} || '### Cybersecurity Event:' || {_NL}"
+             f" || input || {_NL} || {_NL} || '### Response:' || {_NL}")
+_LAYOUT_C = (f"'### Instruction:' || {_NL} || instruction || {_NL} || {_NL}"
+             f" || input || {_NL} || {_NL} || '### Response:' || {_NL}")
+
+# Layout-A training text of every example.
+TRAINING_TEXT_LAYOUT_A_SQL = f"SELECT example_id, {_LAYOUT_A} AS text FROM triage_examples"
+
+# Prompts in layouts B and C.
+INFERENCE_PROMPT_TEXT_SQL = f"""
+SELECT example_id, 'B' AS layout, {_LAYOUT_B} AS prompt FROM triage_examples
+UNION ALL
+SELECT example_id, 'C' AS layout, {_LAYOUT_C} AS prompt FROM triage_examples
+"""
+
+# Layout-C prompts of the test split.
+SMOKE_TEST_PROMPTS_SQL = f"SELECT example_id, {_LAYOUT_C} AS prompt FROM triage_examples WHERE split = 'test'"
+
+# The label an answer states.
+_ANSWER_LABEL = (
+    "CASE WHEN strpos(output, 'Classification: ') > 0 THEN "
+    "split_part(substr(output, strpos(output, 'Classification: ') + 16), chr(10), 1) END"
+)
+
+# Rows per split and stated label.
+SPLIT_LABEL_COUNTS_SQL = f"""
+SELECT split, {_ANSWER_LABEL} AS label_binary, count(*) AS count FROM triage_examples GROUP BY 1, 2
+"""
+
+# Split counts pivoted to the three label columns.
+SPLIT_LABEL_MATRIX_SQL = f"""
+SELECT split,
+       count(*) FILTER (WHERE lab = 'benign') AS benign,
+       count(*) FILTER (WHERE lab = 'suspicious') AS suspicious,
+       count(*) FILTER (WHERE lab = 'malicious') AS malicious
+FROM (SELECT split, {_ANSWER_LABEL} AS lab FROM triage_examples) GROUP BY split
+"""
+
+# Identical examples found in at least two splits.
+CROSS_SPLIT_DUPLICATE_EXAMPLES_SQL = """
+SELECT instruction, input, output, list_sort(list_distinct(list(split))) AS splits, count(*) AS rows
+FROM triage_examples GROUP BY instruction, input, output
+HAVING count(DISTINCT split) >= 2
+"""
+
+_U_SUBSET = "(('0x' || substr(md5('subset:11:' || CAST(example_id AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
+
+# Nested keyed subsets: rank within split, kept for every size at least the rank.
+TRAINING_SUBSETS_SQL = f"""
+WITH r AS (
+  SELECT split, example_id, row_number() OVER (PARTITION BY split ORDER BY {_U_SUBSET}, example_id) AS rk
+  FROM triage_examples WHERE split IN ('train', 'validation')
+), sizes AS (
+  SELECT * FROM (VALUES ('train', 10000), ('train', 50000), ('validation', 1000), ('validation', 5000)) AS t(split, size)
+)
+SELECT CAST(sizes.size AS INTEGER) AS size, r.split, r.example_id
+FROM r JOIN sizes ON sizes.split = r.split AND r.rk <= sizes.size
+"""
+
+# The examples as written to, and read back from, the split files.
+WRITE_SPLIT_FILES_SQL = "SELECT split, instruction, input, output FROM triage_examples"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from triagekit.operators import prompts, tokens
-from triagekit.plans.chat import chat_transcript_text
+from triagekit.plans.chat import CHAT_TRANSCRIPT_TEXT_SQL, chat_transcript_text
 from triagekit.plans.examples import triage_examples
 from triagekit.plans.tables import read_table
 from triagekit.sources import files
@@ -88,3 +88,71 @@ def training_token_corpus(spark: SparkSession, split_paths: Mapping[str, str], v
     texts = examples.select("example_id", "split", prompts.training_text().alias("text"))
     df = tokens.tokenize(texts, "text", vocab_df, max_length)
     return df.select("example_id", "split", "text", "tok.ids", "tok.n_ids")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  Words are the non-empty pieces of a split on ASCII
+# white space; the vocabulary is joined per word and ids re-aggregated in order.
+
+_TEXT_A = (
+    "'### Instruction:' || chr(10) || instruction || chr(10) || chr(10) || '### Cybersecurity Event:' || chr(10)"
+    " || input || chr(10) || chr(10) || '### Response:' || chr(10) || output"
+)
+_WORDS = "list_filter(regexp_split_to_array({t}, '[ \\t\\n\\x0B\\f\\r]+'), lambda w: w <> '')"
+
+
+def _token_sql(source_sql: str, key: str, text: str, keep_text: bool = False) -> str:
+    """DuckDB: (key, ids, n_ids, truncated) with start id 1, no end id, cut at 1024."""
+    words = _WORDS.format(t="_t")
+    return f"""
+WITH src AS (SELECT row_number() OVER () AS _row, {key}, {text} AS _t FROM ({source_sql})),
+w AS (SELECT _row, unnest(generate_series(1, len({words})))::BIGINT AS pos,
+             unnest({words}) AS word FROM src WHERE _t IS NOT NULL),
+ids AS (SELECT w._row, list(coalesce(v.token_id, 0) ORDER BY w.pos) AS body
+        FROM w LEFT JOIN vocab v ON v.piece = w.word GROUP BY w._row),
+full_ids AS (SELECT src.*,
+                    CASE WHEN src._t IS NULL THEN NULL ELSE list_concat([1], coalesce(ids.body, [])) END AS f
+             FROM src LEFT JOIN ids ON ids._row = src._row)
+SELECT {key}, {"_t AS text, " if keep_text else ""}f[1:1024] AS ids, CAST(coalesce(len(f[1:1024]), 0) AS INTEGER) AS n_ids,
+       coalesce(len(f) > 1024, false) AS truncated
+FROM full_ids
+"""
+
+
+# Token ids of every training text.
+TOKENIZE_TRAINING_TEXT_SQL = _token_sql("SELECT * FROM triage_examples", "example_id", _TEXT_A)
+
+# Training texts per split and 128-id bucket of their uncut length.
+TOKEN_LENGTH_HISTOGRAM_SQL = f"""
+SELECT split, CAST(floor((1 + len({_WORDS.format(t='t')})) / 128) * 128 AS INTEGER) AS bucket, count(*) AS examples
+FROM (SELECT split, {_TEXT_A} AS t FROM triage_examples) WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+# Per split: texts, texts over 1024 ids, longest uncut length.
+TRUNCATED_EXAMPLES_REPORT_SQL = f"""
+SELECT split, count(t) AS examples,
+       count(*) FILTER (WHERE 1 + len({_WORDS.format(t='t')}) > 1024) AS truncated,
+       CAST(max(1 + len({_WORDS.format(t='t')})) AS INTEGER) AS max_uncut
+FROM (SELECT split, {_TEXT_A} AS t FROM triage_examples) GROUP BY split
+"""
+
+# Per split: words, unknown words and their share.
+UNKNOWN_TOKEN_RATE_SQL = f"""
+WITH w AS (
+  SELECT split, unnest({_WORDS.format(t='t')}) AS word
+  FROM (SELECT split, {_TEXT_A} AS t FROM triage_examples) WHERE t IS NOT NULL
+), c AS (
+  SELECT split, count(*) AS words, count(*) FILTER (WHERE v.piece IS NULL) AS unknown
+  FROM w LEFT JOIN (SELECT DISTINCT piece FROM vocab) v ON v.piece = w.word GROUP BY split
+)
+SELECT split, words, unknown, CASE WHEN words > 0 THEN unknown / words END AS rate FROM c
+"""
+
+# Token ids of each serialised analyst conversation.
+CHAT_TOKEN_IDS_SQL = _token_sql(CHAT_TRANSCRIPT_TEXT_SQL, "conv_id", "text")
+
+# Token counts and first eight ids of every document.
+TOKENIZE_DOCUMENTS_SQL = f"""
+SELECT doc_id, n_ids, truncated, ids[1:8] AS first_ids
+FROM ({_token_sql("SELECT doc_id, text FROM documents", "doc_id", "text")})
+"""
