@@ -35,11 +35,6 @@ def keyed_uniform(salt: str, *keys: str | Column) -> Column:
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint") / F.lit(TWO_POW_52)
 
 
-def row_draw(salt: str, columns: list[str]) -> Column:
-    """A keyed draw over every listed column, for data that has no id."""
-    return keyed_uniform(salt, *columns)
-
-
 def keyed_uniform_sql(salt: str, key_sql: str) -> str:
     """The same draw written for DuckDB, for use in reference SQL."""
     return (

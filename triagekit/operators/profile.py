@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.functions.presets import LABEL_COL, LABELS, SPLIT_NAMES
+from triagekit.functions.presets import LABEL_COL, LABELS
 
 HISTOGRAM_BINS = 50
 
@@ -63,12 +63,6 @@ def split_label_matrix(
     ).orderBy(F.col(split))
 
 
-def all_splits_matrix(df: DataFrame, labels: Sequence[str], label: str = LABEL_COL,
-                      split: str = "split", splits: Sequence[str] = SPLIT_NAMES) -> DataFrame:
-    """``split_label_matrix`` with a row for every split in ``splits``."""
-    return split_label_matrix(df, labels, label, split, splits=splits)
-
-
 def length_histogram(
     df: DataFrame,
     col: str,
@@ -193,7 +187,3 @@ def cross_split_duplicates(
         .agg(F.sort_array(F.collect_set(split)).alias("splits"), F.count(F.lit(1)).alias("rows"))
     )
     return exact.where(F.size("splits") >= 2)
-
-
-# Reference SQL: clean events per label.
-LABEL_DISTRIBUTION_SQL_TEMPLATE = "SELECT label_binary, count(*) AS count FROM ({src}) GROUP BY label_binary"

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.draws import keyed_uniform
-from triagekit.functions.joins import broadcast_if_small
 from triagekit.functions.presets import (
     CAP_SALT,
     KEY_COL,
@@ -53,23 +52,56 @@ def assign_split(df: DataFrame, key: Sequence[str] = (KEY_COL,), bounds=SPLIT_BO
     return df.withColumn(out, expr.otherwise(F.lit(last)) if expr is not None else F.lit(last))
 
 
-def oversample_probability(n: int, count: int) -> float:
-    """Keep-probability so that at least ``n`` of ``count`` rows survive w.h.p.
+# Draws are profiled in geometric buckets: bucket b holds draws in (R^-(b+1), R^-b].
+BUCKET_RATIO = 1.25
+MAX_BUCKET = 200
 
-    The mean survivor count sits six standard deviations (plus a constant) above
-    n, so falling short has probability around 1e-9; the caller still checks.
+
+def draw_bucket(u) -> "F.Column":
+    """Geometric bucket of a draw in [0, 1): floor(-ln u / ln R), capped; 0 goes last.
+
+    The bucket never increases as the draw grows, so "bucket >= k" always selects
+    the rows with the smallest draws.
     """
-    if count <= 0 or n <= 0:
-        return 0.0
-    return min(1.0, (n + 6.0 * math.sqrt(n) + 20.0) / count)
+    raw = F.floor(-F.log(u) / F.lit(math.log(BUCKET_RATIO)))
+    return F.when(u > 0, F.least(raw, F.lit(MAX_BUCKET))).otherwise(F.lit(MAX_BUCKET)).cast("int")
+
 
+def draw_profile(df: DataFrame, label: str, u) -> dict:
+    """Per class, rows per draw bucket: {class: {bucket: rows}}.
 
-def class_counts(df: DataFrame, label: str) -> dict:
-    """Rows per class as a small dict; fails rather than pull an unbounded result."""
-    rows = df.groupBy(label).count().limit(MAX_CLASSES_ON_DRIVER + 1).collect()
-    if len(rows) > MAX_CLASSES_ON_DRIVER:
+    One aggregation with map-side combining: the shuffle and the driver see at
+    most (classes x buckets) small rows, never the events.
+    """
+    limit = MAX_CLASSES_ON_DRIVER * (MAX_BUCKET + 1)
+    rows = (
+        df.groupBy(F.col(label).alias("_cls"), draw_bucket(u).alias("_b"))
+        .count()
+        .limit(limit + 1)
+        .collect()
+    )
+    if len(rows) > limit:
         raise ValueError(f"more than {MAX_CLASSES_ON_DRIVER} classes in {label}")
-    return {r[0]: r[1] for r in rows}
+    profile: dict = {}
+    for cls, bucket, count in rows:
+        profile.setdefault(cls, {})[bucket] = count
+    return profile
+
+
+def keep_bucket(buckets: Mapping[int, int], need: int) -> int | None:
+    """Smallest bucket floor k whose rows (all buckets >= k) number at least ``need``.
+
+    Returns None when nothing is needed.  The rows kept are exactly counted, so
+    the caller knows that the ``need`` smallest draws are among them.
+    """
+    if need <= 0:
+        return None
+    kept = 0
+    for bucket in sorted(buckets, reverse=True):
+        kept += buckets[bucket]
+        if kept >= need:
+            return bucket
+    return 0
 
 
 def rank_within_class(
@@ -78,67 +110,64 @@ def rank_within_class(
     label: str = LABEL_COL,
     key: Sequence[str] = (KEY_COL,),
     salt: str = CAP_SALT,
-    counts: Mapping | None = None,
+    profile: Mapping | None = None,
     rank_col: str = "_rank",
 ) -> DataFrame:
     """Rows whose rank by (draw, key) within their class is at most that class's n.
 
-    The exact cap at scale, after Meng (ICML 2013): every row gets a keyed draw;
-    a class of size c keeps only rows with draw below ``p = min(1, (n + 6 sqrt n +
-    20) / c)`` before any shuffle, which leaves about n rows per class; those are
-    ranked by (draw, key) in one window per class.  Because the survivors are
-    exactly the rows with the smallest draws, the result equals ranking the whole
-    class - checked: a class whose survivors fall short of min(n, c) is redone
-    with p = 1.  A hot class therefore never shuffles more than ~n rows.
+    The exact cap at scale.  Every row gets a keyed draw.  One aggregation
+    profiles each class's draws in geometric buckets; from it the driver picks,
+    per class, the smallest set of buckets holding at least min(n, class size)
+    rows - exactly counted, so no second pass is needed.  Rows outside those
+    buckets are dropped before any shuffle, leaving at most about R x n rows per
+    class (R = 1.25), and only those are ranked by (draw, key) in one window per
+    class.  A hot class therefore never shuffles more than ~1.25 n rows, and the
+    result equals ranking the whole class.
 
     ``n`` is one size for every class or a mapping class -> size (absent classes
-    are dropped).  ``counts`` may carry already-computed class sizes.
+    are dropped).  ``profile`` may carry an already computed ``draw_profile``.
     """
     spark = df.sparkSession
-    counts = dict(counts) if counts is not None else class_counts(df, label)
+    u = keyed_uniform(salt, *key)
+    profile = dict(profile) if profile is not None else draw_profile(df, label, u)
 
     def size_of(cls) -> int:
         return int(n.get(cls, 0)) if isinstance(n, Mapping) else int(n)
 
-    probs = {cls: oversample_probability(size_of(cls), c) for cls, c in counts.items()}
-    drawn = df.withColumn("_u", keyed_uniform(salt, *key))
-
-    def survivors_for(p_by_class: Mapping) -> DataFrame:
-        dtype = df.schema[label].dataType.simpleString()
-        rows = [(cls, float(p), size_of(cls)) for cls, p in p_by_class.items() if p > 0]
-        pframe = spark.createDataFrame(rows, f"_cls {dtype}, _p double, _n int")
-        joined = drawn.join(broadcast_if_small(pframe), drawn[label].eqNullSafe(pframe["_cls"]))
-        return joined.where(F.col("_u") < F.col("_p")).drop("_cls", "_p")
-
-    survivors = survivors_for(probs)
-    need = {cls: min(size_of(cls), c) for cls, c in counts.items()}
-    if any(p < 1.0 for p in probs.values()):
-        survivors = survivors.persist()
-        got = class_counts(survivors, label)
-        short = [cls for cls, want in need.items() if want > 0 and got.get(cls, 0) < want]
-        if short:
-            survivors.unpersist()
-            probs.update({cls: 1.0 for cls in short})
-            survivors = survivors_for(probs)
-
+    floors = []
+    for cls, buckets in profile.items():
+        need = min(size_of(cls), sum(buckets.values()))
+        k = keep_bucket(buckets, need)
+        if k is not None:
+            floors.append((cls, k, need))
+    dtype = df.schema[label].dataType.simpleString()
+    table = spark.createDataFrame(floors, f"_cls {dtype}, _k int, _n int")
+    drawn = df.withColumn("_u", u)
+    joined = drawn.join(F.broadcast(table), drawn[label].eqNullSafe(table["_cls"]))
+    survivors = joined.where(draw_bucket(F.col("_u")) >= F.col("_k")).drop("_cls", "_k")
     order = Window.partitionBy(label).orderBy(F.col("_u"), *[F.col(k) for k in key])
     ranked = survivors.withColumn(rank_col, F.row_number().over(order))
     return ranked.where(F.col(rank_col) <= F.col("_n")).drop("_u", "_n")
 
 
+def class_sizes(profile: Mapping) -> dict:
+    """Rows per class from a draw profile."""
+    return {cls: sum(buckets.values()) for cls, buckets in profile.items()}
+
+
 def cap_per_class(
     df: DataFrame,
     n: int,
     label: str = LABEL_COL,
     key: Sequence[str] = (KEY_COL,),
     salt: str = CAP_SALT,
-    counts: Mapping | None = None,
+    profile: Mapping | None = None,
 ) -> DataFrame:
     """Exactly min(n, class size) rows per class, chosen by keyed draw.
 
     Small classes are kept whole.  Repeated rows count as separate occurrences.
     """
-    return rank_within_class(df, n, label, key, salt, counts).drop("_rank")
+    return rank_within_class(df, n, label, key, salt, profile).drop("_rank")
 
 
 def nested_subsets(

@@ -8,7 +8,6 @@ capping and rendering, in the order the preparation job applies them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from triagekit.functions.presets import (

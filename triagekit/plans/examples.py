@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.presets import LABELS
 from triagekit.operators import profile, prompts, sampling
 from triagekit.plans.tables import read_table
-from triagekit.session import checkpoint_root, fresh_dir
+from triagekit.session import fresh_dir, materialize
 from triagekit.sources import files
 
 # Subset sizes per split: a quick run and a full run.
@@ -93,8 +93,7 @@ def write_training_subsets(df: DataFrame, out: str, sizes: Mapping[str, Sequence
     name_frame = spark.createDataFrame(name_rows, "_s string, size int, subset string")
     named = picked.join(F.broadcast(name_frame), (picked["split"] == name_frame["_s"]) & (picked["size"] == name_frame["size"]))
     chosen = named.select("subset", "split", "example_id", "instruction", "input", "output")
-    checkpoint_root(spark)
-    chosen = chosen.checkpoint()
+    chosen = materialize(chosen, "training-subsets")
     for (split, _size), name in names.items():
         part = chosen.where((F.col("subset") == name) & (F.col("split") == split))
         part.select(*files.EXAMPLE_FIELDS).write.mode("overwrite").json(f"{out.rstrip('/')}/{name}/{split}")
