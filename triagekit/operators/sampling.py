@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.draws import keyed_uniform
@@ -38,13 +38,15 @@ def sample_fraction(df: DataFrame, fraction: float, key: Sequence[str] = (KEY_CO
 
 
 def assign_split(df: DataFrame, key: Sequence[str] = (KEY_COL,), bounds=SPLIT_BOUNDS,
-                 last: str = "test", salt: str = SPLIT_SALT, out: str = "split") -> DataFrame:
+                 last: str = "test", salt: str = SPLIT_SALT, out: str = "split",
+                 draw: Column | None = None) -> DataFrame:
     """Add ``split``: the first name whose upper bound exceeds the row's draw, else ``last``.
 
     With the default bounds a draw in [0, .90) is train, [.90, .95) validation and
-    the rest test.  Not stratified: per-label shares vary binomially.
+    the rest test.  Not stratified: per-label shares vary binomially.  ``draw``
+    replaces the keyed draw, for callers that bring their own number.
     """
-    u = keyed_uniform(salt, *key)
+    u = keyed_uniform(salt, *key) if draw is None else draw
     expr = None
     for name, upper in bounds:
         cond = u < F.lit(float(upper))
