@@ -85,18 +85,34 @@ def collapse_whitespace(df: DataFrame, col: str = MESSAGE_COL) -> DataFrame:
     return df.withColumn(col, collapse_spaces(col))
 
 
-def clean_events(
+def select_usable(
     df: DataFrame,
     label: str = LABEL_COL,
     message: str = MESSAGE_COL,
     allowed: Sequence[str] = LABELS,
     min_chars: int = MIN_MESSAGE_CHARS,
 ) -> DataFrame:
-    """The cleaned event set every later step starts from; repeated rows are kept."""
+    """The row filter of cleaning: label lower-cased and known, raw message long enough.
+
+    The message is left as it is.  Collapsing white space is a per-row rewrite
+    that no filter depends on, so jobs that keep only a few rows (a cap, a
+    sample) apply it after choosing them and never run the regular expression
+    on rows they drop.
+    """
     df = normalize_label(df, label)
     df = keep_labels(df, label, allowed)
-    df = require_text(df, message, min_chars)
-    return collapse_whitespace(df, message)
+    return require_text(df, message, min_chars)
+
+
+def clean_events(
+    df: DataFrame,
+    label: str = LABEL_COL,
+    message: str = MESSAGE_COL,
+    allowed: Sequence[str] = LABELS,
+    min_chars: int = MIN_MESSAGE_CHARS,
+) -> DataFrame:
+    """The cleaned event set every later step starts from; repeated rows are kept."""
+    return collapse_whitespace(select_usable(df, label, message, allowed, min_chars), message)
 
 
 def require_event_columns(df: DataFrame, label: str = LABEL_COL, message: str = MESSAGE_COL) -> None:

@@ -108,7 +108,9 @@ def label_distribution_before(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capped_events(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
-    return sampling.cap_per_class(clean_soc_events(spark, root), n)
+    """Clean events capped per label; white space is collapsed on the kept rows only."""
+    usable = clean.select_usable(clean.conform_schema(soc_events(spark, root)))
+    return clean.collapse_whitespace(sampling.cap_per_class(usable, n))
 
 
 def label_distribution_after(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
@@ -135,11 +137,16 @@ def balanced_split_matrix(spark: SparkSession, root: str, n: int = TARGET_PER_CL
     return profile.split_label_matrix(split, LABELS, splits=SPLIT_NAMES)
 
 
+def _sampled_lengths(spark: SparkSession, root: str, fraction: float) -> DataFrame:
+    """Lengths of a keyed Bernoulli sample; only sampled rows have their white space collapsed."""
+    usable = clean.select_usable(clean.conform_schema(soc_events(spark, root)))
+    return clean.text_lengths(clean.collapse_whitespace(sampling.sample_fraction(usable, fraction)))
+
+
 def sample_message_lengths(spark: SparkSession, root: str,
                            fraction: float = LENGTH_SAMPLE_FRACTION) -> DataFrame:
     """A 1% keyed Bernoulli sample of clean-event lengths, written as a CSV report."""
-    sample = sampling.sample_fraction(message_lengths(spark, root), fraction)
-    path = files.write_report(sample, fresh_dir(spark, "message_lengths_sample"))
+    path = files.write_report(_sampled_lengths(spark, root, fraction), fresh_dir(spark, "message_lengths_sample"))
     schema = "event_id bigint, label_binary string, message_length_chars int"
     return files.read_report(spark, path, schema)
 
@@ -152,7 +159,7 @@ def message_length_histogram(spark: SparkSession, root: str) -> DataFrame:
 def sampled_length_histogram(spark: SparkSession, root: str,
                              fraction: float = LENGTH_SAMPLE_FRACTION) -> DataFrame:
     """The 50-bin histogram drawn from the 1% length sample, with each bin's share."""
-    sample = sampling.sample_fraction(message_lengths(spark, root), fraction)
+    sample = _sampled_lengths(spark, root, fraction)
     return profile.length_histogram(sample, "message_length_chars", with_share=True)
 
 
