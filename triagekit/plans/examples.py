@@ -179,3 +179,16 @@ FROM r JOIN sizes ON sizes.split = r.split AND r.rk <= sizes.size
 
 # The examples as written to, and read back from, the split files.
 WRITE_SPLIT_FILES_SQL = "SELECT split, instruction, input, output FROM triage_examples"
+
+# The written subset rows: every (subset, split) pair with its chosen examples.
+TRAINING_SUBSET_FILES_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY split ORDER BY {_U_SUBSET}, example_id) AS rk
+  FROM triage_examples WHERE split IN ('train', 'validation')
+), names AS (
+  SELECT * FROM (VALUES ('train', 10000, 'small'), ('train', 50000, 'large'),
+                        ('validation', 1000, 'small'), ('validation', 5000, 'large')) AS t(split, size, subset)
+)
+SELECT names.subset, r.split, r.example_id, r.instruction, r.input, r.output
+FROM r JOIN names ON names.split = r.split AND r.rk <= names.size
+"""
