@@ -275,3 +275,31 @@ def test_split_files_round_trip(spark, scratch):
     assert len(lines) == 1 and set(lines[0]) == {"instruction", "input", "output"}
     with pytest.raises(FileNotFoundError):
         files.read_splits(spark, {"train": os.path.join(scratch, "nothing")})
+
+
+def test_quantiles_within_rank_error(spark):
+    values = [(lab, v) for lab, n in (("a", 1000), ("b", 7)) for v in range(n)] + [("a", 5000)]
+    df = spark.createDataFrame(values, "label_binary string, x int")
+    out = profile.length_quantiles(df, "x").collect()
+    by = {}
+    for lab, v in values:
+        by.setdefault(lab, []).append(v)
+    for r in out:
+        data = sorted(by[r["label_binary"]])
+        n = len(data)
+        assert r["length"] in data
+        if r["q"] == 1.0:
+            assert r["length"] == data[-1]
+        else:
+            ranks = [i + 1 for i, v in enumerate(data) if v == r["length"]]
+            assert min(abs(k - r["q"] * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_ingest_delay_profile_counts_late_rows(spark, data_dir):
+    from triagekit.plans import quality
+
+    rows = {r["label_binary"]: r for r in quality.ingest_delay_profile(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    assert set(rows) == {"benign", "suspicious", "malicious"}
+    for r in rows.values():
+        assert 0 <= r["late"] <= r["timed"] <= r["rows"]
+        assert r["p50_delay"] <= r["p90_delay"] <= r["p99_delay"] <= r["max_delay"]
