@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.draws import keyed_uniform
+from triagekit.functions.joins import fits_broadcast
 from triagekit.functions.presets import (
     CAP_SALT,
     KEY_COL,
@@ -27,10 +28,6 @@ from triagekit.functions.presets import (
     SUBSET_SALT,
 )
 
-# Class counts are brought to the driver only while there are at most this many classes.
-MAX_CLASSES_ON_DRIVER = 100_000
-
-
 def sample_fraction(df: DataFrame, fraction: float, key: Sequence[str] = (KEY_COL,),
                     salt: str = SAMPLE_SALT) -> DataFrame:
     """Bernoulli sample: each row is kept when its keyed draw is below ``fraction``."""
@@ -57,9 +54,11 @@ def assign_split(df: DataFrame, key: Sequence[str] = (KEY_COL,), bounds=SPLIT_BO
 # Draws are profiled in geometric buckets: bucket b holds draws in (R^-(b+1), R^-b].
 BUCKET_RATIO = 1.25
 MAX_BUCKET = 200
+# The per-class threshold table is broadcast up to this many classes, else shuffle-joined.
+MAX_BROADCAST_CLASSES = 100_000
 
 
-def draw_bucket(u) -> "F.Column":
+def draw_bucket(u: Column) -> Column:
     """Geometric bucket of a draw in [0, 1): floor(-ln u / ln R), capped; 0 goes last.
 
     The bucket never increases as the draw grows, so "bucket >= k" always selects
@@ -69,41 +68,43 @@ def draw_bucket(u) -> "F.Column":
     return F.when(u > 0, F.least(raw, F.lit(MAX_BUCKET))).otherwise(F.lit(MAX_BUCKET)).cast("int")
 
 
-def draw_profile(df: DataFrame, label: str, u) -> dict:
-    """Per class, rows per draw bucket: {class: {bucket: rows}}.
+def draw_profile(df: DataFrame, label: str, u: Column) -> DataFrame:
+    """Rows per (class, draw bucket): ``_cls, _b, count``.
 
-    One aggregation with map-side combining: the shuffle and the driver see at
-    most (classes x buckets) small rows, never the events.
+    One aggregation with map-side combining; the result has at most 201 rows per
+    class, however many rows the class holds.
     """
-    limit = MAX_CLASSES_ON_DRIVER * (MAX_BUCKET + 1)
-    rows = (
-        df.groupBy(F.col(label).alias("_cls"), draw_bucket(u).alias("_b"))
-        .count()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"more than {MAX_CLASSES_ON_DRIVER} classes in {label}")
-    profile: dict = {}
-    for cls, bucket, count in rows:
-        profile.setdefault(cls, {})[bucket] = count
-    return profile
-
-
-def keep_bucket(buckets: Mapping[int, int], need: int) -> int | None:
-    """Smallest bucket floor k whose rows (all buckets >= k) number at least ``need``.
-
-    Returns None when nothing is needed.  The rows kept are exactly counted, so
-    the caller knows that the ``need`` smallest draws are among them.
+    return df.groupBy(F.col(label).alias("_cls"), draw_bucket(u).alias("_b")).count()
+
+
+def class_sizes(profile: DataFrame) -> DataFrame:
+    """Rows per class from a draw profile: ``_cls, count``."""
+    return profile.groupBy("_cls").agg(F.sum("count").alias("count"))
+
+
+def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
+    """Per class the bucket floor k and the rank limit: ``_cls, _k, _n``.
+
+    k is the largest bucket such that the rows in buckets >= k number at least
+    ``_n = min(n, class size)``; those rows are exactly the ones with the
+    smallest draws, so ranking only them is the same as ranking the class.
+    Classes with nothing to keep are left out.  Runs on the small profile: each
+    window partition is one class's (at most 201) buckets.
     """
-    if need <= 0:
-        return None
-    kept = 0
-    for bucket in sorted(buckets, reverse=True):
-        kept += buckets[bucket]
-        if kept >= need:
-            return bucket
-    return 0
+    spark = profile.sparkSession
+    if isinstance(n, Mapping):
+        dtype = profile.schema["_cls"].dataType.simpleString()
+        sizes = spark.createDataFrame([(k, int(v)) for k, v in n.items()], f"_c {dtype}, _want long")
+        prof = profile.join(F.broadcast(sizes), profile["_cls"].eqNullSafe(sizes["_c"])).drop("_c")
+    else:
+        prof = profile.withColumn("_want", F.lit(int(n)).cast("long"))
+    deepest_first = Window.partitionBy("_cls").orderBy(F.col("_b").desc())
+    running = F.sum("count").over(deepest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("count").over(Window.partitionBy("_cls"))
+    ranked = prof.select("_cls", "_b", "count", "_want", running.alias("_run"), total.alias("_total"))
+    need = F.least(F.col("_want"), F.col("_total"))
+    hit = (F.col("_run") >= need) & ((F.col("_run") - F.col("count")) < need) & (need > 0)
+    return ranked.where(hit).select("_cls", F.col("_b").alias("_k"), need.cast("int").alias("_n"))
 
 
 def rank_within_class(
@@ -112,58 +113,48 @@ def rank_within_class(
     label: str = LABEL_COL,
     key: Sequence[str] = (KEY_COL,),
     salt: str = CAP_SALT,
-    profile: Mapping | None = None,
+    profile: DataFrame | None = None,
     rank_col: str = "_rank",
 ) -> DataFrame:
     """Rows whose rank by (draw, key) within their class is at most that class's n.
 
     The exact cap at scale.  Every row gets a keyed draw.  One aggregation
-    profiles each class's draws in geometric buckets; from it the driver picks,
-    per class, the smallest set of buckets holding at least min(n, class size)
-    rows - exactly counted, so no second pass is needed.  Rows outside those
-    buckets are dropped before any shuffle, leaving at most about R x n rows per
-    class (R = 1.25), and only those are ranked by (draw, key) in one window per
-    class.  A hot class therefore never shuffles more than ~1.25 n rows, and the
-    result equals ranking the whole class.
+    profiles each class's draws in geometric buckets; from that small table each
+    class gets the fewest buckets holding at least min(n, class size) rows -
+    exactly counted, so no second pass is needed.  Rows outside those buckets are
+    dropped before any shuffle, leaving at most about R x n rows per class
+    (R = 1.25), and only those are ranked by (draw, key) in one window per class.
+    A class holding a third of all rows therefore never shuffles more than
+    ~1.25 n rows, and the result equals ranking the whole class.
+
+    The threshold table has one row per class; it is broadcast when a bounded
+    count shows at most ``MAX_BROADCAST_CLASSES`` rows and shuffle-joined
+    otherwise.  Nothing passes through the driver.
 
     ``n`` is one size for every class or a mapping class -> size (absent classes
-    are dropped).  ``profile`` may carry an already computed ``draw_profile``.
+    are dropped).  ``profile`` may carry an already computed ``draw_profile``
+    with the same salt and key.
     """
-    spark = df.sparkSession
     u = keyed_uniform(salt, *key)
-    profile = dict(profile) if profile is not None else draw_profile(df, label, u)
-
-    def size_of(cls) -> int:
-        return int(n.get(cls, 0)) if isinstance(n, Mapping) else int(n)
-
-    floors = []
-    for cls, buckets in profile.items():
-        need = min(size_of(cls), sum(buckets.values()))
-        k = keep_bucket(buckets, need)
-        if k is not None:
-            floors.append((cls, k, need))
-    dtype = df.schema[label].dataType.simpleString()
-    table = spark.createDataFrame(floors, f"_cls {dtype}, _k int, _n int")
+    profile = profile if profile is not None else draw_profile(df, label, u)
+    floors = keep_floors(profile, n).persist()
+    if fits_broadcast(floors, MAX_BROADCAST_CLASSES):
+        floors = F.broadcast(floors)
     drawn = df.withColumn("_u", u)
-    joined = drawn.join(F.broadcast(table), drawn[label].eqNullSafe(table["_cls"]))
+    joined = drawn.join(floors, drawn[label].eqNullSafe(floors["_cls"]))
     survivors = joined.where(draw_bucket(F.col("_u")) >= F.col("_k")).drop("_cls", "_k")
     order = Window.partitionBy(label).orderBy(F.col("_u"), *[F.col(k) for k in key])
     ranked = survivors.withColumn(rank_col, F.row_number().over(order))
     return ranked.where(F.col(rank_col) <= F.col("_n")).drop("_u", "_n")
 
 
-def class_sizes(profile: Mapping) -> dict:
-    """Rows per class from a draw profile."""
-    return {cls: sum(buckets.values()) for cls, buckets in profile.items()}
-
-
 def cap_per_class(
     df: DataFrame,
     n: int,
     label: str = LABEL_COL,
     key: Sequence[str] = (KEY_COL,),
     salt: str = CAP_SALT,
-    profile: Mapping | None = None,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly min(n, class size) rows per class, chosen by keyed draw.
 
