@@ -303,3 +303,20 @@ def test_ingest_delay_profile_counts_late_rows(spark, data_dir):
     for r in rows.values():
         assert 0 <= r["late"] <= r["timed"] <= r["rows"]
         assert r["p50_delay"] <= r["p90_delay"] <= r["p99_delay"] <= r["max_delay"]
+
+
+def test_cap_with_a_hot_group_of_copies(spark):
+    # One event repeated as a third of all rows, plus distinct events.
+    rows = [(7, "benign", "same")] * 3000 + [(i, "benign", f"m{i}") for i in range(100, 6100)]
+    df = spark.createDataFrame(rows, "event_id bigint, label_binary string, message_sanitized string")
+    for n in (10, 2500, 8000, 10000):
+        capped = sampling.cap_per_class(df, n).collect()
+        assert len(capped) == min(n, len(rows))
+        got = Counter(map(tuple, capped))
+        assert got <= Counter(rows)
+    from pyspark.sql import Window
+    from triagekit.functions.draws import keyed_uniform
+
+    w = Window.partitionBy("label_binary").orderBy(keyed_uniform("cap:42", "event_id"), "event_id")
+    brute = df.withColumn("r", F.row_number().over(w)).where("r <= 2500").drop("r")
+    assert Counter(map(tuple, brute.collect())) == Counter(map(tuple, sampling.cap_per_class(df, 2500).collect()))

@@ -1,10 +1,10 @@
 """Input parallelism for small or unsplittable inputs.
 
 A file with a single Parquet row group (or one gzip file) is read by one task
-however many cores there are.  ``spread`` redistributes such an input by hash of
-its key, but only when the scan has fewer partitions than the session's default
-parallelism - a large input already arrives in many splits and is left alone,
-so the extra shuffle never touches data at scale.
+however many cores there are.  ``spread`` deals such an input round-robin over
+all cores - no key, so no hot key can skew it - but only when the scan has fewer
+partitions than the session's default parallelism: a large input already arrives
+in many splits and is left alone, so the extra shuffle never touches data at scale.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """``df`` hash-partitioned over all cores when it arrives in too few partitions."""
+    """``df`` dealt over all cores when it arrives in too few partitions.
+
+    ``key`` is accepted for callers that name their id; the deal ignores it.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    present = [k for k in key if k in df.columns]
-    return df.repartition(target, *present) if present else df.repartition(target)
+    return df.repartition(target)

@@ -129,7 +129,9 @@ def rank_within_class(
 
     The threshold table has one row per class; it is broadcast when a bounded
     count shows at most ``MAX_BROADCAST_CLASSES`` rows and shuffle-joined
-    otherwise.  Nothing passes through the driver.
+    otherwise.  Nothing passes through the driver.  Identical rows are ranked
+    as one row with a multiplicity, so copies count as separate occurrences
+    without ever being shuffled one by one.
 
     ``n`` is one size for every class or a mapping class -> size (absent classes
     are dropped).  ``profile`` may carry an already computed ``draw_profile``
@@ -140,12 +142,28 @@ def rank_within_class(
     floors = keep_floors(profile, n).persist()
     if fits_broadcast(floors, MAX_BROADCAST_CLASSES):
         floors = F.broadcast(floors)
+    columns = df.columns
     drawn = df.withColumn("_u", u)
     joined = drawn.join(floors, drawn[label].eqNullSafe(floors["_cls"]))
     survivors = joined.where(draw_bucket(F.col("_u")) >= F.col("_k")).drop("_cls", "_k")
-    order = Window.partitionBy(label).orderBy(F.col("_u"), *[F.col(k) for k in key])
-    ranked = survivors.withColumn(rank_col, F.row_number().over(order))
-    return ranked.where(F.col(rank_col) <= F.col("_n")).drop("_u", "_n")
+
+    # Identical rows share a key and so a draw.  They are collapsed into one row
+    # with its multiplicity before the shuffle (map-side), so a group of copies
+    # holding a third of all rows still reaches the window as a single row.
+    distinct = survivors.groupBy(*[F.col(f"`{c}`") for c in columns], "_u", "_n").agg(
+        F.count(F.lit(1)).alias("_m")
+    )
+    rest = [c for c in columns if c not in key and c != label]
+    order = Window.partitionBy(label).orderBy(
+        F.col("_u"), *[F.col(f"`{c}`") for c in key], *[F.col(f"`{c}`") for c in rest]
+    )
+    before = F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = distinct.withColumn("_before", F.coalesce(before, F.lit(0)))
+    placed = placed.where(F.col("_before") < F.col("_n"))
+    take = F.least(F.col("_m"), F.col("_n") - F.col("_before")).cast("int")
+    copies = placed.select("*", F.posexplode(F.array_repeat(F.lit(0), take)).alias("_i", "_z"))
+    ranked = copies.withColumn(rank_col, (F.col("_before") + F.col("_i") + 1).cast("int"))
+    return ranked.select(*[F.col(f"`{c}`") for c in columns], rank_col)
 
 
 def cap_per_class(
