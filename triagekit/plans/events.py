@@ -107,28 +107,36 @@ def label_distribution_before(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read_label_report(spark, report, "label_distribution_before")
 
 
-def capped_events(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
-    """Clean events capped per label; white space is collapsed on the kept rows only."""
+def capped_events(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS,
+                  columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Clean events capped per label; white space is collapsed on the kept rows only.
+
+    ``columns`` narrows the rows before the cap (the key and label always stay),
+    so the cap's de-duplication and window carry only what the caller needs.
+    """
     usable = clean.select_usable(clean.conform_schema(soc_events(spark, root)))
-    return clean.collapse_whitespace(sampling.cap_per_class(usable, n))
+    if columns is not None:
+        usable = usable.select("event_id", LABEL_COL, *[c for c in columns if c not in ("event_id", LABEL_COL)])
+    capped = sampling.cap_per_class(usable, n)
+    return clean.collapse_whitespace(capped) if MESSAGE_COL in capped.columns else capped
 
 
 def label_distribution_after(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
     """Events per label after the cap, written as a CSV report and read back."""
-    report = profile.label_distribution(capped_events(spark, root, n))
+    report = profile.label_distribution(capped_events(spark, root, n, ("event_id", LABEL_COL)))
     return _write_and_read_label_report(spark, report, "label_distribution_after")
 
 
 def cap_events_per_label(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
     """Exactly min(n, label size) keyed-random clean events per label."""
-    return capped_events(spark, root, n).select(
-        "event_id", LABEL_COL, MESSAGE_COL, "severity", "suspicion_score"
-    )
+    cols = ("event_id", LABEL_COL, MESSAGE_COL, "severity", "suspicion_score")
+    return capped_events(spark, root, n, cols).select(*cols)
 
 
 def assign_splits(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
     """Capped events sent to train, validation or test by keyed draw."""
-    return sampling.assign_split(capped_events(spark, root, n)).select("event_id", LABEL_COL, "split")
+    capped = capped_events(spark, root, n, ("event_id", LABEL_COL))
+    return sampling.assign_split(capped).select("event_id", LABEL_COL, "split")
 
 
 def balanced_split_matrix(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
@@ -213,7 +221,7 @@ def chat_serving_prompts(spark: SparkSession, root: str, system_text: str = SERV
 
 def write_report_csv(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
     """Split counts of the capped, split events written as a CSV report and read back."""
-    split = sampling.assign_split(capped_events(spark, root, n))
+    split = sampling.assign_split(capped_events(spark, root, n, ("event_id", LABEL_COL)))
     path = files.write_report(profile.split_counts(split), fresh_dir(spark, "split_counts"))
     return files.read_report(spark, path, "split string, label_binary string, count bigint")
 
