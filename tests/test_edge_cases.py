@@ -320,3 +320,34 @@ def test_cap_with_a_hot_group_of_copies(spark):
     w = Window.partitionBy("label_binary").orderBy(keyed_uniform("cap:42", "event_id"), "event_id")
     brute = df.withColumn("r", F.row_number().over(w)).where("r <= 2500").drop("r")
     assert Counter(map(tuple, brute.collect())) == Counter(map(tuple, sampling.cap_per_class(df, 2500).collect()))
+
+
+def test_label_scores_against_brute_force(spark):
+    from triagekit.operators import scoring
+
+    pairs = [("benign", "benign")] * 5 + [("benign", "malicious")] * 2 + [("malicious", "malicious")] * 3 \
+        + [("suspicious", None)] * 2 + [(None, "benign")]
+    df = spark.createDataFrame(pairs, "reference_label string, predicted_label string")
+    rows = {r["label"]: r for r in scoring.label_scores(df).collect()}
+    assert (rows["benign"]["examples"], rows["benign"]["predicted"], rows["benign"]["correct"]) == (7, 6, 5)
+    assert rows["malicious"]["precision"] == 3 / 5 and rows["malicious"]["recall"] == 1.0
+    assert rows["suspicious"]["precision"] is None and rows["suspicious"]["recall"] == 0.0
+    assert rows["overall"]["examples"] == 13 and rows["overall"]["correct"] == 8
+
+
+def test_answer_field_parsing(spark):
+    from triagekit.operators import scoring
+
+    df = spark.createDataFrame([("Classification: benign\nRisk level: low",), ("no fields",), (None,)], "t string")
+    out = [tuple(r) for r in df.select(scoring.answer_field("t", "Classification"),
+                                      scoring.answer_field("t", "Risk level")).collect()]
+    assert out == [("benign", "low"), (None, None), (None, None)]
+
+
+def test_baseline_scores_the_test_split(spark, data_dir):
+    from triagekit.plans import scoring as plan_scoring
+
+    rows = {r["label"]: r for r in plan_scoring.score_triage_model_on_test(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    test_rows = spark.read.parquet(os.path.join(data_dir, "sf0.01", "triage_examples.parquet")).where("split = 'test'").count()
+    assert rows["overall"]["examples"] == test_rows
+    assert 0.0 <= rows["overall"]["recall"] <= 1.0
