@@ -83,3 +83,15 @@ def test_streams_survive_restart(spark, data_dir, scratch):
     examples = streaming.read_stream_examples(spark, f"{scratch}/ex")
     assert examples.count() == expected.count()
     assert {r[0] for r in examples.select("split").distinct().collect()} == set(SPLITS)
+
+
+def test_command_line_with_two_exports_matches_the_job(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    dataset.run(spark, [
+        "--input", f"{root}/soc_events.parquet", "--input", f"{root}/legacy_events.parquet",
+        "--answers", f"{root}/label_answers.parquet",
+        "--output", f"{scratch}/out", "--reports", f"{scratch}/reports",
+    ])
+    written = _read_back(spark, f"{scratch}/out")
+    job = dataset.multi_source_triage_dataset(spark, root).select("split", "instruction", "input", "output")
+    assert _bag(written) == _bag(job)
