@@ -126,7 +126,7 @@ def test_splits_are_complete_and_stable(spark):
 def test_nested_subsets(spark):
     df = spark.range(400).select(F.col("id").alias("example_id"),
                                  F.when(F.col("id") < 300, "train").otherwise("validation").alias("split"))
-    out = sampling.nested_subsets(df, {"train": (50, 200), "validation": (10, 500)}, key=("example_id",))
+    out = sampling.subset_splits(df, {"train": (50, 200), "validation": (10, 500)}, key=("example_id",))
     rows = out.collect()
     sets = {}
     for r in rows:
@@ -140,7 +140,7 @@ def test_nested_subsets(spark):
 def test_preview_is_not_the_first_rows(spark):
     df = spark.range(1000).select(F.col("id").alias("event_id"),
                                   F.when(F.col("id") < 800, "benign").otherwise("malicious").alias("label_binary"))
-    picked = sampling.preview(df, 20).collect()
+    picked = sampling.preview_examples(df, 20).collect()
     assert len(picked) == 20 and {r["event_id"] for r in picked} != set(range(20))
 
 
@@ -212,7 +212,7 @@ def test_tokenizer_rules_and_paths_agree(spark):
                                   "token_id int, piece string")
     texts = [(1, "a B: b\ta"), (2, ""), (3, None), (4, "a " * 10), (5, "<unk> <s>")]
     df = spark.createDataFrame(texts, "k int, text string")
-    fast = {r["k"]: r for r in tokens.tokenize(df, "text", vocab, max_length=5).select("k", "tok.*").collect()}
+    fast = {r["k"]: r for r in tokens.tokenize_corpus(df, "text", vocab, max_length=5).select("k", "tok.*").collect()}
     assert fast[1]["ids"] == [1, 3, 4, 0, 3] and not fast[1]["truncated"] and fast[1]["n_unknown"] == 1
     assert fast[2]["ids"] == [1] and fast[3]["ids"] is None and fast[3]["n_ids"] == 0
     assert fast[4]["ids"] == [1, 3, 3, 3, 3] and fast[4]["n_ids"] == 5 and fast[4]["truncated"]
@@ -220,7 +220,7 @@ def test_tokenizer_rules_and_paths_agree(spark):
     slow = tokens._join_tokens(df, "text", vocab, 5, False, "tok", "piece", "token_id")
     slow_rows = {r["k"]: r for r in slow.select("k", "tok.*").collect()}
     assert slow_rows == fast
-    with_eos = tokens.tokenize(df, "text", vocab, max_length=1024, eos=True).select("k", "tok.ids").collect()
+    with_eos = tokens.tokenize_corpus(df, "text", vocab, max_length=1024, eos=True).select("k", "tok.ids").collect()
     assert dict(map(tuple, with_eos))[2] == [1, 2]
 
 

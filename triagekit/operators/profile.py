@@ -187,3 +187,10 @@ def cross_split_duplicates(
         .agg(F.sort_array(F.collect_set(split)).alias("splits"), F.count(F.lit(1)).alias("rows"))
     )
     return exact.where(F.size("splits") >= 2)
+
+
+def balanced_distribution(df: DataFrame, n: int, label: str = LABEL_COL, key: Sequence[str] = ("event_id",)) -> DataFrame:
+    """Rows per label after an exact cap of ``n`` per label, sorted by label."""
+    from triagekit.operators.sampling import cap_per_class
+
+    return label_distribution(cap_per_class(df.select(*key, label), n, label, key), label)

@@ -181,7 +181,7 @@ def cap_per_class(
     return rank_within_class(df, n, label, key, salt, profile).drop("_rank")
 
 
-def nested_subsets(
+def subset_splits(
     df: DataFrame,
     sizes: Mapping[str, Sequence[int]],
     split: str = "split",
@@ -205,7 +205,7 @@ def nested_subsets(
     return joined.where(F.col("_rank") <= F.col(size_col)).drop("_split", "_rank")
 
 
-def preview(df: DataFrame, n: int = PREVIEW_ROWS, key: Sequence[str] = (KEY_COL,),
+def preview_examples(df: DataFrame, n: int = PREVIEW_ROWS, key: Sequence[str] = (KEY_COL,),
             salt: str = PREVIEW_SALT) -> DataFrame:
     """``n`` rows in keyed-random order, not the first rows of the input.
 

@@ -118,7 +118,7 @@ def _join_tokens(df: DataFrame, text: str, vocab: DataFrame, max_length: int, eo
     return back.withColumn(out, struct).drop("_text", "_full", "_n_words", "_unk")
 
 
-def tokenize(
+def tokenize_corpus(
     df: DataFrame,
     text: str,
     vocab: DataFrame,

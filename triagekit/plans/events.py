@@ -93,7 +93,7 @@ def union_event_sources(spark: SparkSession, root: str) -> DataFrame:
         (name, clean.conform_schema(read_table(spark, root, name)).select(*cols))
         for name in ("soc_events", "legacy_events")
     ]
-    return event_sources.union_sources(parts).select("source", *cols)
+    return event_sources.union_parts(parts).select("source", *cols)
 
 
 def _write_and_read_label_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:

@@ -77,7 +77,7 @@ def training_subsets(spark: SparkSession, root: str,
                      sizes: Mapping[str, Sequence[int]] = SUBSET_SIZES) -> DataFrame:
     """Exact-size nested keyed-random subsets of each split: ``size, split, example_id``."""
     df = triage_examples(spark, root).select("example_id", "split")
-    picked = sampling.nested_subsets(df, sizes, key=("example_id",))
+    picked = sampling.subset_splits(df, sizes, key=("example_id",))
     return picked.select("size", "split", "example_id")
 
 
@@ -87,7 +87,7 @@ def write_training_subsets(df: DataFrame, out: str, sizes: Mapping[str, Sequence
 
     Returns the chosen rows as ``subset, split, example_id, instruction, input, output``.
     """
-    picked = sampling.nested_subsets(df, sizes, key=("example_id",))
+    picked = sampling.subset_splits(df, sizes, key=("example_id",))
     spark = df.sparkSession
     name_rows = [(split, size, name) for (split, size), name in names.items()]
     name_frame = spark.createDataFrame(name_rows, "_s string, size int, subset string")

@@ -26,7 +26,7 @@ def _texts(spark: SparkSession, root: str) -> DataFrame:
 def tokenize_training_text(spark: SparkSession, root: str, max_length: int = tokens.MAX_LENGTH,
                            eos: bool = False) -> DataFrame:
     """Token ids of every layout-A training text, cut at ``max_length``."""
-    df = tokens.tokenize(_texts(spark, root), "text", vocab(spark, root), max_length, eos)
+    df = tokens.tokenize_corpus(_texts(spark, root), "text", vocab(spark, root), max_length, eos)
     return df.select("example_id", "tok.ids", "tok.n_ids", "tok.truncated")
 
 
@@ -58,7 +58,7 @@ def unknown_token_rate(spark: SparkSession, root: str) -> DataFrame:
 def chat_token_ids(spark: SparkSession, root: str, max_length: int = tokens.MAX_LENGTH) -> DataFrame:
     """Token ids of each serialised analyst conversation."""
     chats = chat_transcript_text(spark, root)
-    df = tokens.tokenize(chats, "text", vocab(spark, root), max_length)
+    df = tokens.tokenize_corpus(chats, "text", vocab(spark, root), max_length)
     return df.select("conv_id", "tok.ids", "tok.n_ids", "tok.truncated")
 
 
@@ -66,7 +66,7 @@ def tokenize_documents(spark: SparkSession, root: str, max_length: int = tokens.
                        head: int = 8) -> DataFrame:
     """Token counts and the first ids of every document text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    df = tokens.tokenize(docs, "text", vocab(spark, root), max_length)
+    df = tokens.tokenize_corpus(docs, "text", vocab(spark, root), max_length)
     return df.select(
         "doc_id", "tok.n_ids", "tok.truncated",
         F.when(F.col("tok.ids").isNotNull(), F.slice("tok.ids", 1, head)).alias("first_ids"),
@@ -86,7 +86,7 @@ def training_token_corpus(spark: SparkSession, split_paths: Mapping[str, str], v
     """
     examples = files.read_splits(spark, split_paths, CORPUS_SCHEMA)
     texts = examples.select("example_id", "split", prompts.training_text().alias("text"))
-    df = tokens.tokenize(texts, "text", vocab_df, max_length)
+    df = tokens.tokenize_corpus(texts, "text", vocab_df, max_length)
     return df.select("example_id", "split", "text", "tok.ids", "tok.n_ids")
 
 
