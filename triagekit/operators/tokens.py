@@ -33,8 +33,8 @@ from triagekit.functions.text import word_count, words
 
 UNK_ID, BOS_ID, EOS_ID = 0, 1, 2
 MAX_LENGTH = 1024
-# Largest vocabulary held as a dictionary in every Python worker.
-MAX_BROADCAST_VOCAB = 5_000_000
+# Largest vocabulary held as a dictionary in every Python worker (about 100 MB at the bound).
+MAX_BROADCAST_VOCAB = 1_000_000
 
 TOKEN_STRUCT = StructType([
     StructField("ids", ArrayType(IntegerType())),
@@ -69,10 +69,14 @@ def make_encoder(max_length: int = MAX_LENGTH, eos: bool = False):
 
 
 def vocab_dict(vocab: DataFrame, piece: str = "piece", token_id: str = "token_id") -> dict:
-    """The vocabulary as piece -> id, after proving it small enough to ship."""
-    if not fits_broadcast(vocab, MAX_BROADCAST_VOCAB):
+    """The vocabulary as piece -> id, after proving it small enough to ship.
+
+    Reads at most ``MAX_BROADCAST_VOCAB`` + 1 rows; a larger vocabulary is an error.
+    """
+    rows = vocab.select(piece, token_id).limit(MAX_BROADCAST_VOCAB + 1).collect()
+    if len(rows) > MAX_BROADCAST_VOCAB:
         raise ValueError("vocabulary too large to broadcast")
-    return {r[0]: int(r[1]) for r in vocab.select(piece, token_id).collect()}
+    return {r[0]: int(r[1]) for r in rows}
 
 
 def _udf_tokens(df: DataFrame, text: str, lookup: dict, max_length: int, eos: bool, out: str) -> DataFrame:
