@@ -351,3 +351,15 @@ def test_baseline_scores_the_test_split(spark, data_dir):
     test_rows = spark.read.parquet(os.path.join(data_dir, "sf0.01", "triage_examples.parquet")).where("split = 'test'").count()
     assert rows["overall"]["examples"] == test_rows
     assert 0.0 <= rows["overall"]["recall"] <= 1.0
+
+
+def test_job_on_input_without_usable_rows(spark, scratch):
+    df = event_rows(spark, [(1, "unknown", "x" * 30), (2, "benign", "short")])
+    path = os.path.join(scratch, "raw")
+    df.write.parquet(path)
+    answers = spark.createDataFrame([("benign", "low", "e", "a")],
+                                    "label string, risk_level string, explanation string, recommended_action string")
+    out = dataset.prepare_dataset(spark, path, os.path.join(scratch, "o"), os.path.join(scratch, "r"), answers)
+    assert out.count() == 0
+    back = files.read_splits(spark, {s: os.path.join(scratch, "o", s) for s in ("train", "validation", "test")})
+    assert back.count() == 0

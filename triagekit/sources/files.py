@@ -52,12 +52,12 @@ def write_splits(
 
 
 def require_committed(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is a finished Spark output folder with part files."""
-    names = fs.list_names(spark, path)
-    if "_SUCCESS" not in names:
+    """Fail unless ``path`` is a finished Spark output folder.
+
+    A finished folder may hold no part files: an empty split is still a split.
+    """
+    if "_SUCCESS" not in fs.list_names(spark, path):
         raise FileNotFoundError(f"{path} is not a finished output folder (no _SUCCESS marker)")
-    if not any(n.startswith("part-") for n in names):
-        raise FileNotFoundError(f"{path} holds no part files")
 
 
 def read_splits(
