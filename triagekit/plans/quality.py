@@ -44,8 +44,8 @@ def ingest_delay_profile(spark: SparkSession, root: str, late_after: int = LATE_
     maximum is exact.  Rows without an event time are not timed.
     """
     events = clean.select_usable(clean.conform_schema(read_table(spark, root, "soc_events"), keep=("event_id", "ingested_at")))
-    delay = (F.unix_micros(F.col("ingested_at").cast("timestamp")) -
-             F.unix_micros(F.col("timestamp").cast("timestamp"))) / F.lit(1_000_000.0)
+    # Both columns are local (no time zone) timestamps; their difference needs none.
+    delay = F.expr("timestampdiff(MICROSECOND, `timestamp`, ingested_at)") / F.lit(1_000_000.0)
     timed = events.select(LABEL_COL, delay.alias("delay"))
     pct = F.percentile_approx("delay", [0.5, 0.9, 0.99], 10_000)
     agg = timed.groupBy(LABEL_COL).agg(
