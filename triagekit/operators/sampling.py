@@ -107,6 +107,51 @@ def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
     return ranked.where(hit).select("_cls", F.col("_b").alias("_k"), need.cast("int").alias("_n"))
 
 
+def cap_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
+    """``keep_floors`` persisted, with a broadcast hint when it is provably small."""
+    floors = keep_floors(profile, n).persist()
+    return F.broadcast(floors) if fits_broadcast(floors, MAX_BROADCAST_CLASSES) else floors
+
+
+def mark_survivors(df: DataFrame, floors: DataFrame, label: str, u: Column) -> DataFrame:
+    """Add ``_u`` (the draw), ``_n`` (the class's rank limit) and ``_survivor``.
+
+    A row survives when its draw bucket is at or above its class's floor; only
+    survivors can be among the class's n smallest draws.  Every row is kept (a
+    left join), so callers can combine the mark with other row selections in
+    the same pass.
+    """
+    drawn = df.withColumn("_u", u)
+    joined = drawn.join(floors, drawn[label].eqNullSafe(floors["_cls"]), "left")
+    survivor = F.coalesce(draw_bucket(F.col("_u")) >= F.col("_k"), F.lit(False))
+    return joined.withColumn("_survivor", survivor).drop("_cls", "_k")
+
+
+def rank_survivors(survivors: DataFrame, columns: Sequence[str], label: str = LABEL_COL,
+                   key: Sequence[str] = (KEY_COL,), rank_col: str = "_rank") -> DataFrame:
+    """Rank surviving rows per class by (draw, key) and keep ranks up to ``_n``.
+
+    Identical rows share a key and so a draw.  They are collapsed into one row
+    with its multiplicity before the shuffle (map-side), so a group of copies
+    holding a third of all rows still reaches the window as a single row, and
+    then expanded back into as many copies as fit under the limit.
+    """
+    distinct = survivors.groupBy(*[F.col(f"`{c}`") for c in columns], "_u", "_n").agg(
+        F.count(F.lit(1)).alias("_m")
+    )
+    rest = [c for c in columns if c not in key and c != label]
+    order = Window.partitionBy(label).orderBy(
+        F.col("_u"), *[F.col(f"`{c}`") for c in key], *[F.col(f"`{c}`") for c in rest]
+    )
+    before = F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = distinct.withColumn("_before", F.coalesce(before, F.lit(0)))
+    placed = placed.where(F.col("_before") < F.col("_n"))
+    take = F.least(F.col("_m"), F.col("_n") - F.col("_before")).cast("int")
+    copies = placed.select("*", F.posexplode(F.array_repeat(F.lit(0), take)).alias("_i", "_z"))
+    ranked = copies.withColumn(rank_col, (F.col("_before") + F.col("_i") + 1).cast("int"))
+    return ranked.select(*[F.col(f"`{c}`") for c in columns], rank_col)
+
+
 def rank_within_class(
     df: DataFrame,
     n: int | Mapping,
@@ -139,31 +184,9 @@ def rank_within_class(
     """
     u = keyed_uniform(salt, *key)
     profile = profile if profile is not None else draw_profile(df, label, u)
-    floors = keep_floors(profile, n).persist()
-    if fits_broadcast(floors, MAX_BROADCAST_CLASSES):
-        floors = F.broadcast(floors)
-    columns = df.columns
-    drawn = df.withColumn("_u", u)
-    joined = drawn.join(floors, drawn[label].eqNullSafe(floors["_cls"]))
-    survivors = joined.where(draw_bucket(F.col("_u")) >= F.col("_k")).drop("_cls", "_k")
-
-    # Identical rows share a key and so a draw.  They are collapsed into one row
-    # with its multiplicity before the shuffle (map-side), so a group of copies
-    # holding a third of all rows still reaches the window as a single row.
-    distinct = survivors.groupBy(*[F.col(f"`{c}`") for c in columns], "_u", "_n").agg(
-        F.count(F.lit(1)).alias("_m")
-    )
-    rest = [c for c in columns if c not in key and c != label]
-    order = Window.partitionBy(label).orderBy(
-        F.col("_u"), *[F.col(f"`{c}`") for c in key], *[F.col(f"`{c}`") for c in rest]
-    )
-    before = F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = distinct.withColumn("_before", F.coalesce(before, F.lit(0)))
-    placed = placed.where(F.col("_before") < F.col("_n"))
-    take = F.least(F.col("_m"), F.col("_n") - F.col("_before")).cast("int")
-    copies = placed.select("*", F.posexplode(F.array_repeat(F.lit(0), take)).alias("_i", "_z"))
-    ranked = copies.withColumn(rank_col, (F.col("_before") + F.col("_i") + 1).cast("int"))
-    return ranked.select(*[F.col(f"`{c}`") for c in columns], rank_col)
+    marked = mark_survivors(df, cap_floors(profile, n), label, u)
+    survivors = marked.where(F.col("_survivor")).drop("_survivor")
+    return rank_survivors(survivors, df.columns, label, key, rank_col)
 
 
 def cap_per_class(
