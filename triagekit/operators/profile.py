@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.presets import LABEL_COL, LABELS
+from triagekit.session import materialize
 
 HISTOGRAM_BINS = 50
 
@@ -77,20 +78,19 @@ def length_histogram(
     puts every value in the middle bin.  NULLs are left out; no values, no rows.
 
     The data is first reduced to one row per distinct value (a partial aggregate,
-    so bounded by the number of distinct lengths, not the row count).  Only that
-    small frame is cached; lo, hi and the row count come back as three numbers
-    and the binning runs on the small frame.  ``with_share`` adds each bin's
+    so bounded by the number of distinct lengths, not the row count) and written
+    once as a small table; lo, hi and the row count come back as three numbers
+    and the binning runs on that table.  ``with_share`` adds each bin's
     share of all counted rows.
     """
     x = F.col(col).cast("long")
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull()).groupBy("x").count().persist()
+    values = materialize(df.select(x.alias("x")).where(F.col("x").isNotNull()).groupBy("x").count(), "lengths")
     stats = values.agg(
         F.min("x").alias("lo"), F.max("x").alias("hi"), F.sum("count").alias("n")
     ).first()
     spark = df.sparkSession
     schema = "bin int, lower double, upper double, count bigint" + (", share double" if with_share else "")
     if stats is None or stats["lo"] is None:
-        values.unpersist()
         return spark.createDataFrame([], schema)
     lo, hi = int(stats["lo"]), int(stats["hi"])
     if hi == lo:

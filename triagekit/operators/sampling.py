@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.draws import keyed_uniform
 from triagekit.functions.joins import fits_broadcast
+from triagekit.session import materialize
 from triagekit.functions.presets import (
     CAP_SALT,
     KEY_COL,
@@ -108,8 +109,12 @@ def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
 
 
 def cap_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
-    """``keep_floors`` persisted, with a broadcast hint when it is provably small."""
-    floors = keep_floors(profile, n).persist()
+    """``keep_floors`` written once as a small table, broadcast when provably small.
+
+    Writing it (rather than caching) computes the profile scan exactly once and
+    can never serve a stale result to a later job over changed input.
+    """
+    floors = materialize(keep_floors(profile, n), "cap-floors")
     return F.broadcast(floors) if fits_broadcast(floors, MAX_BROADCAST_CLASSES) else floors
 
 
