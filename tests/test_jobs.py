@@ -62,7 +62,8 @@ def test_streams_survive_restart(spark, data_dir, scratch):
 
     def run_all():
         for query in (
-            streaming.start_clean_events(spark, source, events.schema, f"{scratch}/clean", f"{scratch}/c1"),
+            streaming.start_clean_events(spark, source, events.schema, f"{scratch}/clean", f"{scratch}/c1",
+                                         max_files_per_trigger=1),
             streaming.start_label_counts(spark, source, events.schema, f"{scratch}/counts", f"{scratch}/c2"),
             streaming.start_triage_examples(spark, source, events.schema, answers, f"{scratch}/ex", f"{scratch}/c3"),
         ):

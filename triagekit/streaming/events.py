@@ -43,13 +43,15 @@ def clean_event_stream(stream: DataFrame, keep=CLEAN_STREAM_KEEP) -> DataFrame:
 
 
 def _run(writer, available_now: bool):
+    """Process what has arrived and stop, or keep polling every ten seconds."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
 def start_clean_events(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
-                       checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                       checkpoint_dir: str, available_now: bool = True,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every arriving clean event to a Parquet table."""
-    cleaned = clean_event_stream(event_file_stream(spark, source_dir, schema))
+    cleaned = clean_event_stream(event_file_stream(spark, source_dir, schema, max_files_per_trigger))
     writer = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")
@@ -59,9 +61,11 @@ def start_clean_events(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def start_label_counts(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
-                       checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                       checkpoint_dir: str, available_now: bool = True,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep clean-event counts per label; the table always holds the complete counts."""
-    counts = clean_event_stream(event_file_stream(spark, source_dir, schema)).groupBy(LABEL_COL).count()
+    stream = event_file_stream(spark, source_dir, schema, max_files_per_trigger)
+    counts = clean_event_stream(stream).groupBy(LABEL_COL).count()
 
     def replace_table(batch: DataFrame, _batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(table_dir)
@@ -75,9 +79,10 @@ def start_label_counts(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def start_triage_examples(spark: SparkSession, source_dir: str, schema: StructType, answers: DataFrame,
-                          out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                          out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Render arriving clean events as examples and append them, one folder per split."""
-    cleaned = clean_event_stream(event_file_stream(spark, source_dir, schema))
+    cleaned = clean_event_stream(event_file_stream(spark, source_dir, schema, max_files_per_trigger))
     examples = render.build_examples(cleaned, answers, keep=(KEY_COL,))
     split = sampling.assign_split(examples)
     writer = (
