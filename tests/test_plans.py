@@ -67,3 +67,14 @@ def test_cap_filters_before_the_window_shuffle(spark, data_dir, capsys):
 def test_answer_lookup_is_broadcast(spark, data_dir, capsys):
     text = plan_text(events.label_response_text(spark, os.path.join(data_dir, "sf0.01")), capsys)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_split_input_is_not_redistributed(spark, data_dir, scratch, capsys):
+    target = spark.sparkContext.defaultParallelism
+    events_path = os.path.join(data_dir, "sf0.01", "soc_events.parquet")
+    spark.read.parquet(events_path).repartition(2 * target).write.parquet(os.path.join(scratch, "soc_events.parquet"))
+    many = plan_text(events.label_counts_by_source(spark, scratch), capsys)
+    assert "RoundRobinPartitioning" not in many
+    tree = many.split("\n\n")[0]
+    # Partial aggregation runs before the only shuffle.
+    assert tree.count("Exchange") == 1 and tree.rindex("HashAggregate") > tree.index("Exchange")
