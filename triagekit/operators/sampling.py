@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.draws import keyed_uniform
-from triagekit.functions.joins import fits_broadcast
 from triagekit.session import materialize
 from triagekit.functions.presets import (
     CAP_SALT,
@@ -109,13 +108,20 @@ def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
 
 
 def cap_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
-    """``keep_floors`` written once as a small table, broadcast when provably small.
-
-    Writing it (rather than caching) computes the profile scan exactly once and
-    can never serve a stale result to a later job over changed input.
+    """``keep_floors`` fixed once, so the profile scan runs once.
+
+    Up to ``MAX_BROADCAST_CLASSES`` classes the table (three small values per
+    class) is fetched - what a broadcast would ship anyway - and broadcast as a
+    literal frame.  Beyond that it is written as a table below the checkpoint
+    folder and shuffle-joined (the profile is then computed a second time).
+    Nothing is cached, so a later job over changed input never sees stale
+    thresholds.
     """
-    floors = materialize(keep_floors(profile, n), "cap-floors")
-    return F.broadcast(floors) if fits_broadcast(floors, MAX_BROADCAST_CLASSES) else floors
+    floors = keep_floors(profile, n)
+    rows = floors.limit(MAX_BROADCAST_CLASSES + 1).collect()
+    if len(rows) <= MAX_BROADCAST_CLASSES:
+        return F.broadcast(profile.sparkSession.createDataFrame(rows, floors.schema))
+    return materialize(floors, "cap-floors")
 
 
 def mark_survivors(df: DataFrame, floors: DataFrame, label: str, u: Column) -> DataFrame:
