@@ -83,7 +83,7 @@ def class_sizes(profile: DataFrame) -> DataFrame:
 
 
 def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
-    """Per class the bucket floor k and the rank limit: ``_cls, _k, _n``.
+    """Per class the bucket floor k, the rank limit and the size: ``_cls, _k, _n, _total``.
 
     k is the largest bucket such that the rows in buckets >= k number at least
     ``_n = min(n, class size)``; those rows are exactly the ones with the
@@ -104,7 +104,9 @@ def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
     ranked = prof.select("_cls", "_b", "count", "_want", running.alias("_run"), total.alias("_total"))
     need = F.least(F.col("_want"), F.col("_total"))
     hit = (F.col("_run") >= need) & ((F.col("_run") - F.col("count")) < need) & (need > 0)
-    return ranked.where(hit).select("_cls", F.col("_b").alias("_k"), need.cast("int").alias("_n"))
+    return ranked.where(hit).select(
+        "_cls", F.col("_b").alias("_k"), need.cast("int").alias("_n"), F.col("_total").cast("long").alias("_total")
+    )
 
 
 def cap_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
@@ -135,7 +137,7 @@ def mark_survivors(df: DataFrame, floors: DataFrame, label: str, u: Column) -> D
     drawn = df.withColumn("_u", u)
     joined = drawn.join(floors, drawn[label].eqNullSafe(floors["_cls"]), "left")
     survivor = F.coalesce(draw_bucket(F.col("_u")) >= F.col("_k"), F.lit(False))
-    return joined.withColumn("_survivor", survivor).drop("_cls", "_k")
+    return joined.withColumn("_survivor", survivor).drop("_cls", "_k", "_total")
 
 
 def rank_survivors(survivors: DataFrame, columns: Sequence[str], label: str = LABEL_COL,
