@@ -363,3 +363,43 @@ def test_job_on_input_without_usable_rows(spark, scratch):
     assert out.count() == 0
     back = files.read_splits(spark, {s: os.path.join(scratch, "o", s) for s in ("train", "validation", "test")})
     assert back.count() == 0
+
+
+def test_balanced_distribution(spark):
+    df = spark.createDataFrame([(i, "a" if i % 4 else "b") for i in range(100)], "event_id bigint, label_binary string")
+    assert dict(profile.balanced_distribution(df, 30).collect()) == {"a": 30, "b": 25}
+
+
+def test_chat_text_keeps_repeats_when_asked(spark):
+    # Made-up conversation turns for the test.
+    turns = [(1, 1, "user", "hi"), (1, 1, "user", "hi")]
+    df = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, content string")
+    assert prompts.chat_text(df).first()["n_messages"] == 1
+    assert prompts.chat_text(df, distinct_rows=False).first()["text"] == "<|user|>\nhi</s>\n<|user|>\nhi</s>\n"
+
+
+def test_serving_prompt_with_and_without_system(spark):
+    df = spark.createDataFrame([("event text",)], "u string")
+    with_system, bare = df.select(prompts.serving_prompt("u", "be brief"), prompts.serving_prompt("u")).first()
+    assert with_system == "<|system|>\nbe brief</s>\n<|user|>\nevent text</s>\n<|assistant|>\n"
+    assert bare == "<|user|>\nevent text</s>\n<|assistant|>\n"
+
+
+def test_uncut_length_counts_start_and_end(spark):
+    df = spark.createDataFrame([("a b  c",), ("",), (None,)], "t string")
+    rows = df.select(tokens.uncut_length("t"), tokens.uncut_length("t", eos=True)).collect()
+    assert [tuple(r) for r in rows] == [(4, 5), (1, 2), (None, None)]
+
+
+def test_scoring_with_model_answers(spark):
+    from triagekit.plans import scoring as plan_scoring
+
+    # Made-up examples and model answers for the test.
+    examples = spark.createDataFrame(
+        [(1, "test", "Classification: benign\nRisk level: low"), (2, "test", "Classification: malicious\nx"),
+         (3, "train", "Classification: benign")], "example_id bigint, split string, output string")
+    answers = spark.createDataFrame([(1, "Classification: benign"), (2, "Classification: benign")],
+                                    "example_id bigint, answer string")
+    rows = {r["label"]: r for r in plan_scoring.score_answers_on_test(examples, answers).collect()}
+    assert rows["overall"]["examples"] == 2 and rows["overall"]["correct"] == 1
+    assert rows["benign"]["precision"] == 0.5 and rows["malicious"]["recall"] == 0.0
