@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: clean, sampling, render, prompts, tokens, profile, scoring."""

@@ -1,0 +1 @@
+"""Readers and writers: raw event exports, JSONL split folders, CSV report folders."""
