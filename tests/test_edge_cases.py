@@ -403,3 +403,16 @@ def test_scoring_with_model_answers(spark):
     rows = {r["label"]: r for r in plan_scoring.score_answers_on_test(examples, answers).collect()}
     assert rows["overall"]["examples"] == 2 and rows["overall"]["correct"] == 1
     assert rows["benign"]["precision"] == 0.5 and rows["malicious"]["recall"] == 0.0
+
+
+def test_render_messages_matches_grouped_chat_text(spark):
+    # Made-up conversation for the test.
+    msgs = [("system", "s"), ("tool", "t"), ("user", None), ("assistant", "a")]
+    df = spark.createDataFrame([(1, msgs), (2, [])], "conv_id bigint, messages array<struct<role:string,content:string>>")
+    out = dict(df.select("conv_id", prompts.render_messages("messages", generation_prompt=True)).collect())
+    assert out[1] == "<|system|>\ns</s>\n<|user|>\n</s>\n<|assistant|>\na</s>\n<|assistant|>\n"
+    assert out[2] == ""
+    turns = spark.createDataFrame([(1, i, r, c) for i, (r, c) in enumerate(msgs)],
+                                  "conv_id bigint, turn int, role string, content string")
+    grouped = prompts.chat_text(turns, generation_prompt=True).first()["text"]
+    assert grouped == out[1]

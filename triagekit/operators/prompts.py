@@ -120,3 +120,24 @@ def chat_text(
     return grouped.select(
         conv, F.size(kept).cast("int").alias("n_messages"), text.alias("text")
     )
+
+
+def render_messages(messages: str | Column, generation_prompt: bool = False,
+                    roles: Sequence[str] = CHAT_ROLES) -> Column:
+    """Chat-template text of an ordered ``array<struct<role, content>>`` column.
+
+    The per-row form of ``chat_text`` for data that already holds each
+    conversation as one array: no grouping and no shuffle.  Unknown roles are
+    skipped, NULL content renders as empty, and the assistant marker follows
+    when ``generation_prompt`` is set - after a skipped last message too, but
+    not after an empty conversation, which renders as the empty string.
+    """
+    allowed = F.array(*[F.lit(r) for r in roles])
+    kept = F.filter(as_col(messages), lambda m: F.coalesce(F.array_contains(allowed, m["role"]), F.lit(False)))
+    text = F.array_join(F.transform(kept, lambda m: F.concat(
+        F.lit("<|"), m["role"], F.lit("|>\n"), F.coalesce(m["content"], F.lit("")), F.lit(END_TOKEN + "\n"),
+    )), "")
+    if generation_prompt:
+        tail = F.when(F.size(as_col(messages)) > 0, F.lit("<|assistant|>\n")).otherwise(F.lit(""))
+        text = F.concat(text, tail)
+    return F.when(as_col(messages).isNotNull(), text)
