@@ -416,3 +416,19 @@ def test_render_messages_matches_grouped_chat_text(spark):
                                   "conv_id bigint, turn int, role string, content string")
     grouped = prompts.chat_text(turns, generation_prompt=True).first()["text"]
     assert grouped == out[1]
+
+
+def test_cap_from_written_survivors_matches_ranking(spark):
+    from triagekit.functions.draws import keyed_uniform
+    from triagekit.session import materialize
+
+    rows = [(7, "benign", "same")] * 3000 + [(i, "benign" if i % 3 else "malicious", f"m{i}") for i in range(100, 9100)]
+    df = spark.createDataFrame(rows, "event_id bigint, label_binary string, message_sanitized string")
+    for n in (40, 2500, 7000):
+        u = keyed_uniform("cap:42", "event_id")
+        floors = sampling.cap_floors(sampling.draw_profile(df, "label_binary", u), n)
+        marked = sampling.mark_survivors(df, floors, "label_binary", u)
+        written = materialize(marked.where("_survivor").drop("_survivor"), "survivors")
+        got = Counter(map(tuple, sampling.cap_from_survivors(written, df.columns).collect()))
+        want = Counter(map(tuple, sampling.cap_per_class(df, n).collect()))
+        assert got == want and sum(got.values()) == sum(min(n, c) for c in (6000 + 3000, 3000))

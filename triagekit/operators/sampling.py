@@ -83,7 +83,8 @@ def class_sizes(profile: DataFrame) -> DataFrame:
 
 
 def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
-    """Per class the bucket floor k, the rank limit and the size: ``_cls, _k, _n, _total``.
+    """Per class the bucket floor k, the rank limit, the rows below the floor's
+    bucket and the size: ``_cls, _k, _n, _sure, _total``.
 
     k is the largest bucket such that the rows in buckets >= k number at least
     ``_n = min(n, class size)``; those rows are exactly the ones with the
@@ -105,7 +106,9 @@ def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
     need = F.least(F.col("_want"), F.col("_total"))
     hit = (F.col("_run") >= need) & ((F.col("_run") - F.col("count")) < need) & (need > 0)
     return ranked.where(hit).select(
-        "_cls", F.col("_b").alias("_k"), need.cast("int").alias("_n"), F.col("_total").cast("long").alias("_total")
+        "_cls", F.col("_b").alias("_k"), need.cast("int").alias("_n"),
+        (F.col("_run") - F.col("count")).cast("long").alias("_sure"),
+        F.col("_total").cast("long").alias("_total"),
     )
 
 
@@ -132,12 +135,13 @@ def mark_survivors(df: DataFrame, floors: DataFrame, label: str, u: Column) -> D
     A row survives when its draw bucket is at or above its class's floor; only
     survivors can be among the class's n smallest draws.  Every row is kept (a
     left join), so callers can combine the mark with other row selections in
-    the same pass.
+    the same pass.  ``_k`` (the floor) and ``_sure`` (the class's rows in deeper
+    buckets, all of which are kept) stay for ``cap_from_survivors``.
     """
     drawn = df.withColumn("_u", u)
     joined = drawn.join(floors, drawn[label].eqNullSafe(floors["_cls"]), "left")
     survivor = F.coalesce(draw_bucket(F.col("_u")) >= F.col("_k"), F.lit(False))
-    return joined.withColumn("_survivor", survivor).drop("_cls", "_k", "_total")
+    return joined.withColumn("_survivor", survivor).drop("_cls", "_total")
 
 
 def rank_survivors(survivors: DataFrame, columns: Sequence[str], label: str = LABEL_COL,
@@ -198,10 +202,26 @@ def rank_within_class(
     u = keyed_uniform(salt, *key)
     profile = profile if profile is not None else draw_profile(df, label, u)
     marked = mark_survivors(df, cap_floors(profile, n), label, u)
-    survivors = marked.where(F.col("_survivor")).drop("_survivor")
+    survivors = marked.where(F.col("_survivor")).drop("_survivor", "_k", "_sure")
     return rank_survivors(survivors, df.columns, label, key, rank_col)
 
 
+def cap_from_survivors(survivors: DataFrame, columns: Sequence[str], label: str = LABEL_COL,
+                       key: Sequence[str] = (KEY_COL,)) -> DataFrame:
+    """The capped rows from already written survivors (``mark_survivors`` output).
+
+    Rows in buckets deeper than their class's floor are all kept as they are;
+    only the floor bucket itself - about a fifth of the limit - is ranked, for
+    the ``_n - _sure`` places it still has to fill.  Reading the survivors twice
+    is cheap because the caller has written them as a small table.
+    """
+    bucket = draw_bucket(F.col("_u"))
+    sure = survivors.where(bucket > F.col("_k")).select(*[F.col(f"`{c}`") for c in columns])
+    edge = survivors.where(bucket == F.col("_k")).withColumn("_n", (F.col("_n") - F.col("_sure")).cast("int"))
+    ranked = rank_survivors(edge.drop("_k", "_sure"), columns, label, key).drop("_rank")
+    return sure.unionByName(ranked)
+
+
 def cap_per_class(
     df: DataFrame,
     n: int,
