@@ -83,8 +83,8 @@ def class_sizes(profile: DataFrame) -> DataFrame:
 
 
 def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
-    """Per class the bucket floor k, the rank limit, the rows below the floor's
-    bucket and the size: ``_cls, _k, _n, _sure, _total``.
+    """Per class the bucket floor k, the rank limit, the rows in deeper buckets
+    (smaller draws, all kept) and the size: ``_cls, _k, _n, _sure, _total``.
 
     k is the largest bucket such that the rows in buckets >= k number at least
     ``_n = min(n, class size)``; those rows are exactly the ones with the
@@ -115,8 +115,8 @@ def keep_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
 def cap_floors(profile: DataFrame, n: int | Mapping) -> DataFrame:
     """``keep_floors`` fixed once, so the profile scan runs once.
 
-    Up to ``MAX_BROADCAST_CLASSES`` classes the table (three small values per
-    class) is fetched - what a broadcast would ship anyway - and broadcast as a
+    Up to ``MAX_BROADCAST_CLASSES`` classes the table (a few numbers per class)
+    is fetched - what a broadcast would ship anyway - and broadcast as a
     literal frame.  Beyond that it is written as a table below the checkpoint
     folder and shuffle-joined (the profile is then computed a second time).
     Nothing is cached, so a later job over changed input never sees stale
