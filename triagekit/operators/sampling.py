@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from triagekit.functions.draws import keyed_uniform
 from triagekit.session import materialize
@@ -151,8 +152,12 @@ def rank_survivors(survivors: DataFrame, columns: Sequence[str], label: str = LA
     Identical rows share a key and so a draw.  They are collapsed into one row
     with its multiplicity before the shuffle (map-side), so a group of copies
     holding a third of all rows still reaches the window as a single row, and
-    then expanded back into as many copies as fit under the limit.
+    then expanded back into as many copies as fit under the limit.  Map columns
+    cannot be grouped or ordered; convert them (for example with ``to_json``) first.
     """
+    maps = [f.name for f in survivors.schema.fields if f.name in columns and isinstance(f.dataType, MapType)]
+    if maps:
+        raise ValueError(f"map columns cannot be capped as they are: {maps}")
     distinct = survivors.groupBy(*[F.col(f"`{c}`") for c in columns], "_u", "_n").agg(
         F.count(F.lit(1)).alias("_m")
     )
