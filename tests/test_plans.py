@@ -57,13 +57,24 @@ def test_scan_is_pruned_and_filtered(spark, data_dir, capsys):
 
 
 def test_cap_filters_before_the_window_shuffle(spark, data_dir, capsys):
-    text = plan_text(events.cap_events_per_label(spark, os.path.join(data_dir, "sf0.01")), capsys)
+    from triagekit.operators import sampling
+
+    usable = events.clean_soc_events(spark, os.path.join(data_dir, "sf0.01"))
+    text = plan_text(sampling.cap_per_class(usable, 500), capsys)
     assert "BroadcastHashJoin" in text and "Window" in text
     tree = text.split("\n\n")[0]
     # The survivors' join (with its bucket condition) sits below the window's exchange.
     assert tree.index("Window") < tree.index("Exchange") < tree.index("BroadcastHashJoin")
 
 
+def test_table_cap_ranks_only_the_floor_bucket(spark, data_dir, capsys):
+    text = plan_text(events.cap_events_per_label(spark, os.path.join(data_dir, "sf0.01"), 500), capsys)
+    tree = text.split("\n\n")[0]
+    # Two branches over the written survivors; only one holds the window.
+    assert "Union" in tree and tree.count("Window") == 1 and "cap-survivors" in text
+    assert "soc_events.parquet" not in text
+
+
 def test_answer_lookup_is_broadcast(spark, data_dir, capsys):
     text = plan_text(events.label_response_text(spark, os.path.join(data_dir, "sf0.01")), capsys)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

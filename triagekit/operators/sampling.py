@@ -242,6 +242,26 @@ def cap_per_class(
     return rank_within_class(df, n, label, key, salt, profile).drop("_rank")
 
 
+def cap_via_table(
+    df: DataFrame,
+    n: int,
+    label: str = LABEL_COL,
+    key: Sequence[str] = (KEY_COL,),
+    salt: str = CAP_SALT,
+) -> DataFrame:
+    """``cap_per_class`` with its survivors written once as a small table.
+
+    Two raw scans (profile, survivors), then everything reads the written
+    survivors: deeper buckets are kept outright and only each class's floor
+    bucket is ranked.  The result's lineage stops at that table.
+    """
+    u = keyed_uniform(salt, *key)
+    floors = cap_floors(draw_profile(df, label, u), n)
+    marked = mark_survivors(df, floors, label, u)
+    survivors = materialize(marked.where(F.col("_survivor")).drop("_survivor"), "cap-survivors")
+    return cap_from_survivors(survivors, df.columns, label, key)
+
+
 def subset_splits(
     df: DataFrame,
     sizes: Mapping[str, Sequence[int]],

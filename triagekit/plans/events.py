@@ -117,7 +117,7 @@ def capped_events(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS,
     usable = clean.select_usable(clean.conform_schema(soc_events(spark, root)))
     if columns is not None:
         usable = usable.select("event_id", LABEL_COL, *[c for c in columns if c not in ("event_id", LABEL_COL)])
-    capped = sampling.cap_per_class(usable, n)
+    capped = sampling.cap_via_table(usable, n)
     return clean.collapse_whitespace(capped) if MESSAGE_COL in capped.columns else capped
 
 
