@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 from triagekit.functions.joins import broadcast_if_small
 from triagekit.session import fresh_dir, materialize
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk.  Space is not reserved ahead: a small input in many partitions
+# would hold megabytes for each of them.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 ARRIVAL_SCHEMA = "id long, digest string, locator string"
 
 
@@ -47,9 +53,9 @@ def update_seen_texts(spark: SparkSession, arrivals: str, state: str) -> DataFra
     Returns one row per digest: ``digest, id, locator, copies``.  Files that an
     earlier call has read are skipped, so the state costs what is new.
     """
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         seen = (spark.readStream.schema(ARRIVAL_SCHEMA).parquet(arrivals)
                 .groupBy("digest")
@@ -62,10 +68,11 @@ def update_seen_texts(spark: SparkSession, arrivals: str, state: str) -> DataFra
         (seen.writeStream.outputMode("update").trigger(availableNow=True)
          .option("checkpointLocation", f"{state}/checkpoint").foreachBatch(write).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(provider)
-        else:
-            spark.conf.set(provider, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     # An entry changes only towards a smaller id and more copies: the last version wins.
     return (spark.read.schema("digest string, id long, locator string, copies long, batch long")
             .parquet(f"{state}/seen").groupBy("digest")

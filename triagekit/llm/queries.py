@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.llm.exact_dedup import find_copies
 from triagekit.llm.jaccard_join import similar_documents
 from triagekit.llm.language_id import identify_languages, train_language_model
 from triagekit.llm.mixing import plan_mix
+from triagekit.llm.nearest import nearest_vectors
 from triagekit.llm.packing import pack_batches
+from triagekit.llm.pseudonyms import pseudonymize
+from triagekit.llm.secret_scan import secret_spans, train_secret_model
+from triagekit.llm.token_files import token_index, write_token_files
 from triagekit.plans.tables import read_table
+from triagekit.session import fresh_dir
+
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +53,42 @@ def length_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batch of every document when texts are padded to twelve lengths."""
     docs = read_table(spark, root, "documents")
     return pack_batches(docs.select("doc_id", "text")).drop("text")
+
+
+def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced.
+
+    The key comes from the setting ``spark.triagekit.pseudonymKey``; a run that sets
+    none gets pseudonyms that link only tables written with the same default."""
+    docs = read_table(spark, root, "documents")
+    return pseudonymize(docs, spark.conf.get("spark.triagekit.pseudonymKey", "corpus")).select(
+        "doc_id", "text", "n_found")
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts and digest of the patterns' spans, and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = docs.select("doc_id", secret_spans(spark, docs["text"], train_secret_model(docs)).alias("found"))
+    base = F.filter("found", lambda s: s["kind"] != "learned")
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed("found").alias("spans"))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents and describe them from the files."""
+    path = fresh_dir(spark, "token-files")
+    write_token_files(read_table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return token_index(spark, path)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth id, among all rows."""
+    return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
