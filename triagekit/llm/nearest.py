@@ -10,7 +10,7 @@ The rows are dealt into blocks that fit a task, each with a forest of its own, a
 stated queries visit every block.  Equal vectors are one point that remembers its
 smallest ids, so a vector shared by a third of all rows costs as much as one.
 
-``CANDIDATES`` is the share of a block that a query compares.  Vectors without any
+``CANDIDATES`` is the share of a block that a query compares, a thousand at least.  Vectors without any
 structure need half of it for nine tenths of the true neighbours; clustered ones can do
 with far less.
 
@@ -30,7 +30,8 @@ from triagekit.session import materialize
 
 TREES = 32
 BITS = 32
-CANDIDATES = 0.5
+CANDIDATES = 0.6
+LEAST_CANDIDATES = 1_000
 BLOCK_VECTORS = 10_000
 BLOCK_QUERIES = 20_000
 
@@ -85,7 +86,7 @@ def _search(key: tuple, rows: pa.Table, queries: pa.Table) -> pa.Table:
     most = max(map(len, ids))
     forest = PrefixForest(vectors)
     strings = forest.strings(asked)
-    wanted = min(len(vectors), max(most, int(CANDIDATES * len(vectors))))
+    wanted = min(len(vectors), max(most, LEAST_CANDIDATES, int(CANDIDATES * len(vectors))))
     parts = []
     for number, query in enumerate(queries.column("id").to_pylist()):
         near = forest.candidates(strings[:, number], wanted)

@@ -14,6 +14,7 @@ from triagekit.llm.mixing import plan_mix
 from triagekit.llm.nearest import nearest_vectors
 from triagekit.llm.packing import pack_batches
 from triagekit.llm.pseudonyms import pseudonymize
+from triagekit.llm.repeated_text import remove_repeats
 from triagekit.llm.secret_scan import secret_spans, train_secret_model
 from triagekit.llm.token_files import token_index, write_token_files
 from triagekit.plans.tables import read_table
@@ -92,3 +93,9 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth id, among all rows."""
     return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes that occur elsewhere."""
+    return remove_repeats(read_table(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
