@@ -37,8 +37,8 @@ CORE = 68
 # Consecutive pieces inside one string, and bytes around a piece that its strings reach.
 STARTS = LENGTH - CORE + 1
 AROUND = LENGTH - CORE
-# Rows of text per document that are sent to every task at most; beyond, both sides move.
-BROADCAST_DOCUMENTS = 100_000
+# Places or ranges that are sent to every task at most, 24 bytes each; beyond, texts move.
+BROADCAST_ITEMS = 500_000
 
 _RADIX = 0x2545F4914F6CDD1D
 _BYTE = np.random.default_rng(3).integers(1 << 63, size=256, dtype=np.uint64)
@@ -163,6 +163,12 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(held)
 
 
+def _with_items(texts: DataFrame, items: DataFrame, column: str, how: str) -> DataFrame:
+    """Join each document with its array ``column``; small arrays go to the texts."""
+    total = items.agg(F.sum(F.size(column))).first()[0] or 0
+    return texts.join(F.broadcast(items) if total <= BROADCAST_ITEMS else items, "id", how)
+
+
 def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``id, spans`` of every document with repeats: ascending, disjoint byte ranges
     ``struct<start long, end long>`` that do not touch."""
@@ -175,7 +181,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     places = materialize(
         pieces.join(repeated, "rank").groupBy("id").agg(F.collect_list(F.struct("at", "rank")).alias("places")), "places")
     texts = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(
-        broadcast_if_small(places, BROADCAST_DOCUMENTS), "id")
+        broadcast_if_small(places.select("id")), "id", "left_semi")
+    texts = _with_items(texts, places, "places", "inner")
     suffixes = texts.select("id", F.explode(F.arrays_zip(
         "places", _surroundings(F.col("text"), F.col("places.at")).alias("cut"))).alias("s")).select(
         "id", "s.places.rank", "s.cut.at", "s.cut.before", "s.cut.around")
@@ -215,8 +222,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             rows.append(b"".join([*parts, data[last:]]))
         return pa.array(rows, pa.binary())
 
-    rows = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(
-        broadcast_if_small(spans, BROADCAST_DOCUMENTS), "id", "left")
+    rows = _with_items(docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")), spans, "spans", "left")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return rows.select(
         "id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
