@@ -29,3 +29,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def data_files(spark: SparkSession, path: str, prefix: str = "part-") -> list[str]:
     """Part files written by Spark inside ``path`` (markers and hidden files excluded)."""
     return [n for n in list_names(spark, path) if n.startswith(prefix)]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and not fs.getFileStatus(hpath).isDirectory()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that the calling job wrote itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

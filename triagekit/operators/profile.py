@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triagekit.functions.joins import broadcast_if_small
 from triagekit.functions.presets import LABEL_COL, LABELS
 from triagekit.session import materialize
 
@@ -167,22 +168,19 @@ def cross_split_duplicates(
 ) -> DataFrame:
     """Groups of identical examples that occur in at least two splits.
 
-    Phase one shuffles only a 128-bit fingerprint of the fields with its split
-    (partial aggregation collapses repeats on each task), which finds candidate
-    groups cheaply.  Phase two joins the candidates back, a small set, and groups
-    them by the exact field values, so a fingerprint collision can never merge
-    different examples.  NULL equals NULL in both phases.
+    Phase one shuffles only a 256-bit fingerprint of the fields with the first and
+    last split it occurs in, and writes the fingerprints found in two splits as a
+    table.  Phase two keeps the rows that have one of these, sent to every task when
+    they are few, and groups them by the exact field values, so a fingerprint
+    collision can never merge different examples.  NULL equals NULL in both phases.
     """
     fp = F.sha2(F.to_json(F.struct(*[F.col(f).alias(f"f{i}") for i, f in enumerate(fields)])), 256)
     tagged = df.select(*fields, split, fp.alias("_fp"))
-    candidates = (
-        tagged.groupBy("_fp")
-        .agg(F.countDistinct(split).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_fp")
-    )
+    candidates = materialize(
+        tagged.groupBy("_fp").agg(F.min(split).alias("_first"), F.max(split).alias("_last"))
+        .where(F.col("_first") != F.col("_last")).select("_fp"), "shared-examples")
     exact = (
-        tagged.join(candidates, "_fp", "left_semi")
+        tagged.join(broadcast_if_small(candidates), "_fp", "left_semi")
         .groupBy(*fields)
         .agg(F.sort_array(F.collect_set(split)).alias("splits"), F.count(F.lit(1)).alias("rows"))
     )

@@ -100,9 +100,8 @@ def chat_text(
     for i, c in enumerate(fields):
         parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"f{i}")]
     msg = F.struct(*parts)
-    collected = F.collect_list(msg)
-    if distinct_rows:
-        collected = F.array_distinct(collected)
+    # A set is hashed: comparing all pairs of a long conversation would take its square.
+    collected = F.collect_set(msg) if distinct_rows else F.collect_list(msg)
     grouped = df.groupBy(conv).agg(F.array_sort(collected).alias("_msgs"))
     role_f, content_f = f"f{len(fields) - 2}", f"f{len(fields) - 1}"
     allowed = F.array(*[F.lit(r) for r in roles])

@@ -31,7 +31,10 @@ from triagekit.functions.presets import (
 
 def sample_fraction(df: DataFrame, fraction: float, key: Sequence[str] = (KEY_COL,),
                     salt: str = SAMPLE_SALT) -> DataFrame:
-    """Bernoulli sample: each row is kept when its keyed draw is below ``fraction``."""
+    """Bernoulli sample: each row is kept when its keyed draw is below ``fraction``.
+
+    Copies of an event share its draw, so they are kept or left together.
+    """
     return df.where(keyed_uniform(salt, *key) < F.lit(float(fraction)))
 
 
@@ -196,9 +199,9 @@ def rank_within_class(
 
     The threshold table has one row per class; it is broadcast when a bounded
     count shows at most ``MAX_BROADCAST_CLASSES`` rows and shuffle-joined
-    otherwise.  Nothing passes through the driver.  Identical rows are ranked
-    as one row with a multiplicity, so copies count as separate occurrences
-    without ever being shuffled one by one.
+    otherwise.  Identical rows are ranked as one row with a multiplicity, so copies
+    count as separate occurrences without ever being shuffled one by one.  They
+    share their event's draw, so a much repeated event is mostly kept or mostly left.
 
     ``n`` is one size for every class or a mapping class -> size (absent classes
     are dropped).  ``profile`` may carry an already computed ``draw_profile``

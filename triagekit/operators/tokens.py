@@ -45,7 +45,7 @@ TOKEN_STRUCT = StructType([
 ])
 
 
-def make_encoder(max_length: int = MAX_LENGTH, eos: bool = False):
+def make_encoder(max_length: int = MAX_LENGTH, eos: bool = False, head: int | None = None):
     """A function text, lookup -> (ids, n_ids, truncated, n_words, n_unknown).
 
     Built as a closure so that it travels to Python workers by value: workers
@@ -63,7 +63,7 @@ def make_encoder(max_length: int = MAX_LENGTH, eos: bool = False):
             ids.append(end)
         cut = ids[:max_length]
         unknown = sum(1 for i in found if i is None)
-        return cut, len(cut), len(ids) > max_length, len(found), unknown
+        return cut[:head], len(cut), len(ids) > max_length, len(found), unknown
 
     return encode
 
@@ -79,9 +79,10 @@ def vocab_dict(vocab: DataFrame, piece: str = "piece", token_id: str = "token_id
     return {r[0]: int(r[1]) for r in rows}
 
 
-def _udf_tokens(df: DataFrame, text: str, lookup: dict, max_length: int, eos: bool, out: str) -> DataFrame:
+def _udf_tokens(df: DataFrame, text: str, lookup: dict, max_length: int, eos: bool, out: str,
+                head: int | None = None) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(lookup)
-    encode_one = make_encoder(max_length, eos)
+    encode_one = make_encoder(max_length, eos, head)
     columns = TOKEN_STRUCT.fieldNames()
 
     def encode_batch(texts: pd.Series) -> pd.DataFrame:
@@ -131,14 +132,17 @@ def tokenize_corpus(
     out: str = "tok",
     piece: str = "piece",
     token_id: str = "token_id",
+    head: int | None = None,
 ) -> DataFrame:
     """Add struct ``out`` = (ids, n_ids, truncated, n_words, n_unknown) for ``text``.
 
-    NULL text gives NULL ids, 0 ids and no truncation; empty text gives [1].
+    NULL text gives NULL ids, 0 ids and no truncation; empty text gives [1].  With
+    ``head``, ``ids`` holds only the first ones; the counts don't change.
     """
     if fits_broadcast(vocab, MAX_BROADCAST_VOCAB):
-        return _udf_tokens(df, text, vocab_dict(vocab, piece, token_id), max_length, eos, out)
-    return _join_tokens(df, text, vocab, max_length, eos, out, piece, token_id)
+        return _udf_tokens(df, text, vocab_dict(vocab, piece, token_id), max_length, eos, out, head)
+    found = _join_tokens(df, text, vocab, max_length, eos, out, piece, token_id)
+    return found if head is None else found.withColumn(out, F.col(out).withField("ids", F.slice(F.col(out)["ids"], 1, head)))
 
 
 def uncut_length(text: str, eos: bool = False):

@@ -122,8 +122,13 @@ def capped_events(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS,
 
 
 def label_distribution_after(spark: SparkSession, root: str, n: int = TARGET_PER_CLASS) -> DataFrame:
-    """Events per label after the cap, written as a CSV report and read back."""
-    report = profile.label_distribution(capped_events(spark, root, n, ("event_id", LABEL_COL)))
+    """Events per label after the cap, written as a CSV report and read back.
+
+    The cap keeps ``n`` events of a larger label and all of a smaller one, so the
+    label sizes say how many are left without drawing them."""
+    sizes = profile.label_distribution(clean_soc_events(spark, root))
+    left = F.least(F.col("count"), F.lit(n)).cast("bigint")
+    report = sizes.withColumn("count", left).where("count > 0")
     return _write_and_read_label_report(spark, report, "label_distribution_after")
 
 

@@ -16,9 +16,9 @@ from triagekit.sources import files
 
 # Subset sizes per split: a quick run and a full run.
 SUBSET_SIZES: dict[str, tuple[int, ...]] = {"train": (10_000, 50_000), "validation": (1_000, 5_000)}
-SUBSET_NAMES: dict[tuple[str, int], str] = {
-    ("train", 10_000): "small", ("validation", 1_000): "small",
-    ("train", 50_000): "large", ("validation", 5_000): "large",
+SUBSETS: dict[str, dict[str, int]] = {
+    "small": {"train": 10_000, "validation": 1_000},
+    "large": {"train": 50_000, "validation": 5_000},
 }
 
 
@@ -81,20 +81,24 @@ def training_subsets(spark: SparkSession, root: str,
     return picked.select("size", "split", "example_id")
 
 
-def write_training_subsets(df: DataFrame, out: str, sizes: Mapping[str, Sequence[int]] = SUBSET_SIZES,
-                           names: Mapping[tuple[str, int], str] = SUBSET_NAMES) -> DataFrame:
+def write_training_subsets(df: DataFrame, out: str,
+                           subsets: Mapping[str, Mapping[str, int]] = SUBSETS) -> DataFrame:
     """Pick the subsets and write each (subset, split) as a JSONL folder of the example fields.
 
+    ``subsets`` gives each subset's name the size of each of its splits.  A smaller
+    subset lies inside every larger one of the same split.
+
     Returns the chosen rows as ``subset, split, example_id, instruction, input, output``.
     """
+    wanted = [(split, size, name) for name, sizes in subsets.items() for split, size in sizes.items()]
+    sizes = {split: sorted({n for s, n, _ in wanted if s == split}) for split, _, _ in wanted}
     picked = sampling.subset_splits(df, sizes, key=("example_id",))
     spark = df.sparkSession
-    name_rows = [(split, size, name) for (split, size), name in names.items()]
-    name_frame = spark.createDataFrame(name_rows, "_s string, size int, subset string")
+    name_frame = spark.createDataFrame(wanted, "_s string, size int, subset string")
     named = picked.join(F.broadcast(name_frame), (picked["split"] == name_frame["_s"]) & (picked["size"] == name_frame["size"]))
     chosen = named.select("subset", "split", "example_id", "instruction", "input", "output")
     chosen = materialize(chosen, "training-subsets")
-    for (split, _size), name in names.items():
+    for split, _size, name in wanted:
         part = chosen.where((F.col("subset") == name) & (F.col("split") == split))
         part.select(*files.EXAMPLE_FIELDS).write.mode("overwrite").json(f"{out.rstrip('/')}/{name}/{split}")
     return chosen

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.presets import LABEL_COL, LABELS
 from triagekit.operators import clean
 from triagekit.plans.tables import read_table
+from triagekit.session import materialize
 
 # An event counts as late when it reaches the collector more than this many seconds after it happened.
 LATE_AFTER_SECONDS = 3600
@@ -67,14 +68,15 @@ def source_share_report(spark: SparkSession, root: str, top: int = 20) -> DataFr
     """The ``top`` source addresses by clean events, with their share and per-label counts.
 
     A partial aggregate per source, then a top-k (each task keeps its best
-    ``top`` rows); the total for the share is counted first, one number.
+    ``top`` rows); the total for the share is summed over the written aggregate, so
+    the events are read once.
     """
     events = clean.select_usable(clean.conform_schema(read_table(spark, root, "soc_events")))
-    per_source = events.groupBy("src_ip").agg(
+    per_source = materialize(events.groupBy("src_ip").agg(
         F.count(F.lit(1)).alias("events"),
         *[F.count_if(F.col(LABEL_COL) == lab).alias(lab) for lab in LABELS],
-    )
-    total = events.count()
+    ), "events-per-source")
+    total = per_source.agg(F.sum("events")).first()[0]
     ranked = per_source.orderBy(F.col("events").desc(), F.col("src_ip").asc_nulls_last()).limit(top)
     share = F.col("events") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return ranked.select("src_ip", "events", share.alias("share"), *LABELS)

@@ -66,11 +66,8 @@ def tokenize_documents(spark: SparkSession, root: str, max_length: int = tokens.
                        head: int = 8) -> DataFrame:
     """Token counts and the first ids of every document text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    df = tokens.tokenize_corpus(docs, "text", vocab(spark, root), max_length)
-    return df.select(
-        "doc_id", "tok.n_ids", "tok.truncated",
-        F.when(F.col("tok.ids").isNotNull(), F.slice("tok.ids", 1, head)).alias("first_ids"),
-    )
+    df = tokens.tokenize_corpus(docs, "text", vocab(spark, root), max_length, head=head)
+    return df.select("doc_id", "tok.n_ids", "tok.truncated", F.col("tok.ids").alias("first_ids"))
 
 
 CORPUS_SCHEMA = StructType(

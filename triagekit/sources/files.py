@@ -65,11 +65,18 @@ def read_splits(
     paths: Mapping[str, str],
     schema: StructType = EXAMPLE_SCHEMA,
     split: str = "split",
+    finished: bool = True,
 ) -> DataFrame:
-    """Load JSONL example folders as one frame with a ``split`` column."""
+    """Load JSONL examples, a file or a folder per split, as one frame with a ``split`` column.
+
+    A single file is read as it is.  A folder must carry the marker of a finished
+    write, since a stopped one can leave part files behind; ``finished=False`` also
+    takes folders without it, such as copies.  A missing path is an error.
+    """
     frames = []
     for name, path in paths.items():
-        require_committed(spark, path)
+        if finished and not fs.is_file(spark, path):
+            require_committed(spark, path)
         frame = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
         frames.append(frame.select(F.lit(name).alias(split), *schema.fieldNames()))
     out = frames[0]
@@ -79,13 +86,18 @@ def read_splits(
 
 
 def write_report(df: DataFrame, path: str, partitions: int | None = None) -> str:
-    """Write a small report as a CSV folder with a header line in every part file."""
+    """Write a small report as a CSV folder with a header line in every part file.
+
+    Padding, empty texts and NULLs come back from ``read_report`` as they were."""
     if partitions:
         df = df.repartition(partitions)
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -103,6 +115,9 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("emptyValue", "")
+        .option("nullValue", "\\N")
+        .option("pathGlobFilter", "part-*")
         .option("mode", "FAILFAST")
         .csv(path)
     )
