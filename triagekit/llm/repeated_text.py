@@ -101,35 +101,50 @@ def _sample(text: Column) -> Column:
 
 
 def _surroundings(text: Column, places: Column) -> Column:
-    """For each place, the piece there with ``AROUND`` bytes on both sides."""
+    """For each place, the piece there with ``AROUND`` bytes on both sides.
 
-    @F.arrow_udf("array<struct<at: int, before: int, around: binary>>")
+    Where a document says the same again, ``repeated`` is set and only the first place
+    keeps its bytes, so periodic text doesn't fill a bucket."""
+
+    @F.arrow_udf("array<struct<at: int, before: int, after: int, repeated: boolean, around: binary>>")
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         rows = []
         for text, own in zip(texts.cast(pa.binary()), places):
-            data = text.as_py()
-            rows.append([{"at": at, "before": min(at, AROUND), "around": data[max(0, at - AROUND):at + LENGTH]}
-                         for at in own.as_py()])
-        kind = pa.struct([("at", pa.int32()), ("before", pa.int32()), ("around", pa.binary())])
+            data, seen, row = text.as_py(), {}, []
+            for at in own.as_py():
+                before = min(at, AROUND)
+                around = data[at - before:at + LENGTH]
+                first = seen.setdefault((before, around), len(row))
+                again = first < len(row)
+                if again:
+                    row[first]["repeated"] = True
+                row.append({"at": at, "before": before, "after": len(around) - before, "repeated": again,
+                            "around": None if again else around})
+            rows.append(row)
+        kind = pa.struct([("at", pa.int32()), ("before", pa.int32()), ("after", pa.int32()),
+                          ("repeated", pa.bool_()), ("around", pa.binary())])
         return pa.array(rows, pa.list_(kind))
 
     return cut(text, places)
 
 
-def _repeats(bucket: np.ndarray, before: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _repeats(bucket: np.ndarray, before: np.ndarray, after: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """How far the repeated strings around each suffix's piece reach to the left of the
     piece's start and to its right; 0 and 0 if none is repeated."""
     width = AROUND + LENGTH
     data = np.frombuffer(b"".join(t.rjust(AROUND - b + len(t), b"\0").ljust(width, b"\0")
                                   for b, t in zip(before, around)), dtype=np.uint8).reshape(-1, width)
-    after = np.array([len(t) for t in around]) - before
-    sums = np.zeros((len(data), width + 1), dtype=np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_RADIX, width), axis=1, out=sums[:, 1:])
+    power = _powers(_RADIX, width)
+    sums = np.zeros(len(data), dtype=np.uint64)
+    for column in range(AROUND, width):
+        sums += _BYTE[data[:, column]] * power[column]
     left, right = np.zeros(len(data), int), np.zeros(len(data), int)
     for shift in range(AROUND + 1):  # strings that start ``shift`` bytes before the piece
+        if shift:
+            start = AROUND - shift
+            sums += _BYTE[data[:, start]] * power[start] - _BYTE[data[:, start + LENGTH]] * power[start + LENGTH]
         rows = np.flatnonzero((before >= shift) & (after >= LENGTH - shift))
-        start = AROUND - shift
-        ranks = mix(sums[rows, start + LENGTH] - sums[rows, start]) ^ bucket[rows]
+        ranks = mix(sums[rows]) ^ bucket[rows]
         order = ranks.argsort()
         same = ranks[order[1:]] == ranks[order[:-1]]
         found = rows[order[np.append(same, False) | np.append(False, same)]] if len(rows) > 1 else rows[:0]
@@ -142,25 +157,32 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans from suffixes that arrive sorted by bucket."""
     held = None
 
-    def spans(table: pa.Table) -> pa.RecordBatch:
-        at = table.column("at").to_numpy().astype(np.int64)
-        left, right = _repeats(table.column("rank").to_numpy().view(np.uint64), table.column("before").to_numpy(),
-                               table.column("around").to_pylist())
-        hit = right > 0
+    def numbers(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+        return table.column(name).to_numpy(zero_copy_only=False) if isinstance(table, pa.RecordBatch) else table.column(name).to_numpy()
+
+    def spans(table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        hit, at = right > 0, numbers(table, "at").astype(np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(table.column("id").to_numpy()[hit]), pa.array((at - left)[hit]), pa.array((at + right)[hit])],
+            [pa.array(numbers(table, "id")[hit]), pa.array((at - left)[hit]), pa.array((at + right)[hit])],
             names=["id", "start", "end"])
 
+    def sort_bucket(table: pa.Table) -> pa.RecordBatch:
+        return spans(table, *_repeats(numbers(table, "rank").view(np.uint64), numbers(table, "before"),
+                                      numbers(table, "after"), table.column("around").to_pylist()))
+
     for batch in batches:
-        table = pa.Table.from_batches([batch])
+        before, after = numbers(batch, "before"), numbers(batch, "after")
+        known = numbers(batch, "repeated").astype(bool) & (before + after >= LENGTH)
+        yield spans(batch, before, np.where(known, after, 0))
+        table = pa.Table.from_batches([batch.filter(batch.column("around").is_valid())])
         held = table if held is None else pa.concat_tables([held, table])
-        ranks = held.column("rank").to_numpy()
+        ranks = numbers(held, "rank")
         whole = int(np.searchsorted(ranks, ranks[-1])) if len(ranks) else 0
         if whole:  # the last bucket may go on in the next batch
-            yield spans(held.slice(0, whole))
+            yield sort_bucket(held.slice(0, whole))
             held = held.slice(whole)
     if held is not None and len(held):
-        yield spans(held)
+        yield sort_bucket(held)
 
 
 def _with_items(texts: DataFrame, items: DataFrame, column: str, how: str) -> DataFrame:
@@ -185,7 +207,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     texts = _with_items(texts, places, "places", "inner")
     suffixes = texts.select("id", F.explode(F.arrays_zip(
         "places", _surroundings(F.col("text"), F.col("places.at")).alias("cut"))).alias("s")).select(
-        "id", "s.places.rank", "s.cut.at", "s.cut.before", "s.cut.around")
+        "id", "s.places.rank", "s.cut.*")
     found = (suffixes.repartition("rank").sortWithinPartitions("rank")
              .mapInArrow(_resolve, "id long, start long, end long"))
     whole = copies.where(F.col("n_bytes") >= LENGTH).select("id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
