@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,7 @@ END_ID = 2
 KNOWN_WORDS = 400_000
 
 _RUN_WITH_SPACE = re.compile(r"\s (?:\s|$)")
+_PUNCTUATION = string.punctuation
 
 
 class WordEncoder:
@@ -42,22 +45,38 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if _RUN_WITH_SPACE.search(text):
             return self._ids([text])[0]
-        first, *words = text.split(" ")
-        new = [word for word in set(words) if word not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        words = text.split(" ")
+        words[1:] = [f" {word}" for word in words[1:]]
+        self._learn(set(words))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that the ids of ``words`` are known.
+
+        Punctuation after a word's last letter always starts a token of its own, so the
+        word and its ending are looked up apart."""
+        if len(self.known) + 2 * len(words) > KNOWN_WORDS:
             self.known.clear()
-            new = list(set(words))
-        self.known.update(zip(new, self._ids([f" {word}" for word in new])))
-        return self._ids([first])[0] + b"".join(map(self.known.__getitem__, words))
+        known = self.known
+        parts = {}
+        for word in words:
+            if word not in known:
+                letters = word.rstrip(_PUNCTUATION)
+                apart = letters != word and letters[-1:].isalpha() and not any(s in word for s in self.special)
+                parts[word] = (letters, word[len(letters):]) if apart else (word,)
+        new = list({part for own in parts.values() for part in own if part not in known})
+        known.update(zip(new, self._ids(new)))
+        known.update({word: b"".join(map(known.__getitem__, own)) for word, own in parts.items() if len(own) > 1})
 
 
 def write_token_files(
