@@ -4,14 +4,15 @@ The Jaccard distance is a metric, so a pivot tells which documents may be near e
 other: two within distance e differ by at most e in their distance to any pivot.
 Documents are dealt into regions and joined region by region, in three steps.
 
-1. *Slices.*  Unrelated texts all lie at distance 1, where no pivot document can part
-   them.  So every set is first cut by hash into more slices than two linked sets can
-   have differing shingles: at least one slice then agrees exactly.  Equal slices are
-   the first regions, and documents without a partner leave here.
+1. *Rare shingles.*  Unrelated texts all lie at distance 1, where no pivot document can
+   part them.  A set with more shingles of its own than two linked sets may differ in has
+   no partner and leaves.  Of the others, two linked sets share one of their rarest
+   shingles, in any order that all sets agree on: those that do are the first regions.
+   Common passages come last in that order and connect nothing.
 2. *Voronoi regions.*  Connected regions that are still large are divided: pivots are
    drawn, each document goes to its nearest pivot and, where the triangle inequality
    allows a partner on the other side, to that region too.  This repeats on what is
-   still large.  A region that no longer shrinks is joined block against block.
+   still large.  A region that pivots don't shrink is joined block against block.
 3. *Region join.*  Inside a region, documents take turns as pivots; sizes and the
    distances to earlier pivots rule out most pairs, set intersections decide the rest.
 
@@ -24,7 +25,7 @@ NULL texts and texts without words have an empty set and link with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import floor, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,36 +40,8 @@ from triagekit.session import materialize
 # Documents in a region that one task joins, and pivots that divide a larger one.
 REGION_DOCUMENTS = 4_000
 PIVOTS = 16
-# Sets are compared within bands of size; each band reaches this many times its start.
-BAND = 1.4
-# Slices that two linked sets surely share beyond the first, so that empty ones rarely count.
-SPARE_SLICES = 2
-
-_SET_TYPE = "n_shingles long, set_hash long, slices array<long>"
-
-
-def _slices(found: np.ndarray, threshold: float) -> np.ndarray:
-    """Signatures of a set's slices; sets with similarity >= threshold share one.
-
-    If the larger of two linked sets has m shingles, they differ in at most
-    2m(1-t)/(1+t).  The number of slices follows the band that the larger one is in,
-    which may be the own band or the next."""
-    size, signatures = len(found), []
-    band = int(log(size) / log(BAND) + 1e-9)
-    reach = int(log(size / threshold + 1e-6) / log(BAND) + 1e-9)
-    for k in range(band, reach + 1):
-        largest = BAND ** (k + 1)
-        differ = floor(2 * largest * (1 - threshold) / (1 + threshold) + 1e-6)
-        count = np.uint64(differ + 1 + SPARE_SLICES)
-        place = (found >> np.uint64(20)) % count
-        order = np.argsort(place, kind="stable")
-        used, first = np.unique(place[order], return_index=True)
-        sums = np.add.reduceat(mix(found[order]), first)
-        if int(count) - len(used) > SPARE_SLICES:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), used)
-            used, sums = np.append(used, empty), np.append(sums, np.zeros(len(empty), np.uint64))
-        signatures.append(mix(sums + mix(used + np.uint64(k << 32))))
-    return np.concatenate(signatures)
+# Shingles that one task holds to find those of a single document.
+PART_SHINGLES = 1_000_000
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -77,22 +50,22 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _describe(text: Column, width: int, threshold: float) -> Column:
-    @F.arrow_udf(_SET_TYPE)
+def _describe(text: Column, width: int) -> Column:
+    @F.arrow_udf("n_shingles long, set_hash long")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, hashes, slices = [], [], []
-        for block in byte_blocks(texts):
-            for found in shingle_sets(block, width):
-                sizes.append(len(found))
-                hashes.append(np.add.reduce(mix(found)))
-                slices.append(_slices(found, threshold) if len(found) else found)
+        sets = [found for block in byte_blocks(texts) for found in map(_size_and_hash, shingle_sets(block, width))]
+        sizes, hashes = zip(*sets) if sets else ((), ())
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(np.array(hashes, np.uint64).view(np.int64)), _lists(slices)],
-            names=["n_shingles", "set_hash", "slices"])
+            [pa.array(sizes, pa.int64()), pa.array(np.array(hashes, np.uint64).view(np.int64))],
+            names=["n_shingles", "set_hash"])
 
     return describe(text)
 
 
+def _size_and_hash(found: np.ndarray) -> tuple[int, np.uint64]:
+    return len(found), np.add.reduce(mix(found))
+
+
 def _shingles(text: Column, width: int) -> Column:
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -101,6 +74,60 @@ def _shingles(text: Column, width: int) -> Column:
     return shingles(text)
 
 
+def _own_shingles(texts: DataFrame, width: int, sixteenths: int, parts: int) -> DataFrame:
+    """``id, own``: how many shingles of each of ``texts (id, text)`` no other text has.
+
+    Only the given sixteenths of all shingles are looked at.  They travel packed, by
+    hash; one that a block of texts repeats is sent twice, so frequent ones stay few."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, done = batch.column("id").to_numpy(), 0
+            for block in byte_blocks(batch.column("text")):
+                sets = [found[:np.searchsorted(found, np.uint64(sixteenths << 60))] if sixteenths < 16 else found
+                        for found in shingle_sets(block, width)]
+                owner = np.repeat(ids[done:done + len(block)], [len(found) for found in sets])
+                done += len(block)
+                shingle = np.concatenate(sets)
+                order = np.argsort(shingle, kind="stable")
+                shingle, owner = shingle[order], owner[order]
+                sent = np.append(np.ones(min(2, len(shingle)), bool), shingle[2:] != shingle[:-2])
+                shingle, owner = shingle[sent], owner[sent]
+                part = (shingle % np.uint64(parts)).astype(np.int64)
+                order = np.lexsort((owner, part))
+                used, first = np.unique(part[order], return_index=True)
+                packed = (shingle >> np.uint64(28)).astype(np.uint32)[order]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(used, pa.int64()),
+                    "shingles": pa.array([x.tobytes() for x in np.split(packed, first[1:])][:len(used)], pa.binary()),
+                    "owners": pa.array([x.tobytes() for x in np.split(owner[order], first[1:])][:len(used)], pa.binary())})
+
+    def single(table: pa.Table) -> pa.Table:
+        shingle = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint32)
+        owner = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
+        _, first, count = np.unique(shingle, return_index=True, return_counts=True)
+        ids, own = np.unique(owner[first[count == 1]], return_counts=True)
+        return pa.table({"id": ids, "own": own})
+
+    dealt = texts.mapInArrow(deal, "part long, shingles binary, owners binary")
+    return dealt.groupBy("part").applyInArrow(single, "id long, own long").groupBy("id").agg(F.sum("own").alias("own"))
+
+
+def _rarest_shingles(members: DataFrame, threshold: float) -> DataFrame:
+    """``id, shingle``: enough of each set's rarest shingles that linked sets share one.
+
+    Sets with n shingles that link have at least threshold * n in common, so the rarest
+    (1 - threshold) * n + 1 of either can't all be missing from the other's.  Shingles of a
+    single set come first in the order and are left out."""
+    every = members.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = every.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = every.join(counts, "shingle").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    most = F.floor(F.col("n") * (1 - threshold) + 1e-6) + 1 - (F.col("n") - F.size("shared"))
+    return shared.select("id", F.explode(F.slice("shared", 1, F.greatest(most, F.lit(0)).cast("int"))).alias("rare")).select(
+        "id", F.col("rare.shingle").alias("shingle"))
+
+
 def _region_links(
     ids: np.ndarray, sets: list[np.ndarray], threshold: float, sides: np.ndarray | None = None
 ) -> np.ndarray:
@@ -194,15 +221,17 @@ def _divide(members: DataFrame, threshold: float) -> DataFrame:
             .withColumn("near", _near_pivots(threshold)("shingles", F.coalesce("pivots", F.array("shingles"))))
             .select("region", "documents", "side", "id", "shingles", F.explode("near").alias("near")), "regions")
         grown = split.groupBy("region", "near").agg(F.count("*").alias("now"))
-        split = split.join(broadcast_if_small(grown), ["region", "near"])
-        stuck = F.col("now") > 0.7 * F.col("documents")
-        part = F.xxhash64("region", "near")
-        members = split.where(~stuck).select(part.alias("region"), "side", "id", "shingles")
-        blocks = split.where(stuck).withColumn("blocks", F.ceil(2 * F.col("now") / REGION_DOCUMENTS).cast("int"))
+        stuck = materialize(
+            grown.join(F.broadcast(large), "region").groupBy("region")
+            .agg(F.max(F.col("now") / F.col("documents")).alias("kept")).where("kept > 0.7").select("region"), "undivided")
+        members = split.join(F.broadcast(stuck), "region", "left_anti").select(
+            F.xxhash64("region", "near").alias("region"), "side", "id", "shingles")
+        blocks = rest.join(F.broadcast(stuck), "region").withColumn(
+            "blocks", F.ceil(2 * F.col("documents") / REGION_DOCUMENTS).cast("int"))
         own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
         done.append(
             blocks.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select(F.xxhash64(part, F.least("own", "other"), F.greatest("own", "other")).alias("region"),
+            .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"),
                     F.when(F.col("own") > F.col("other"), 2).when(F.col("own") < F.col("other"), 1)
                     .otherwise(0).alias("side"), "id", "shingles"))
 
@@ -223,7 +252,7 @@ def similar_documents(
     reaches ``threshold`` (whole percents); a component is named by its smallest id.
     """
     points = materialize(
-        docs.select(docs[key].cast("long").alias("id"), _describe(docs[text], width, threshold).alias("set"))
+        docs.select(docs[key].cast("long").alias("id"), _describe(docs[text], width).alias("set"))
         .select("id", "set.*"), "shingle-sets")
     equal = materialize(
         points.where("n_shingles > 0").groupBy("n_shingles", "set_hash")
@@ -232,20 +261,29 @@ def similar_documents(
         broadcast_if_small(equal), ["n_shingles", "set_hash"]).select("id", "first")
     copies = materialize(copies.where("id <> first"), "set-copies")
 
-    alone = points.join(broadcast_if_small(copies.select("id")), "id", "left_anti")
-    slices = alone.select("id", F.explode("slices").alias("slice"))
+    # A part of all shingles that unrelated sets fill well beyond what linked ones may differ in.
+    sixteenths = min(16, ceil(40 * (1 - threshold)))
+    total = points.agg(F.sum("n_shingles")).first()[0] or 0
+    texts = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(
+        broadcast_if_small(copies.select("id")), "id", "left_anti")
+    own = _own_shingles(texts, width, sixteenths, 1 + total * sixteenths // (16 * PART_SHINGLES))
+    apart = materialize(
+        points.join(own, "id").where(F.col("own") > F.col("n_shingles") * (1 - threshold) + 1e-6).select("id"), "unrelated")
+    sets = materialize(
+        texts.join(broadcast_if_small(apart), "id", "left_anti")
+        .select("id", _shingles(F.col("text"), width).alias("shingles")).where(F.size("shingles") > 0), "sets")
+
+    rare = materialize(_rarest_shingles(sets, threshold), "rare-shingles")
     shared = materialize(
-        slices.groupBy("slice").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-        .where("n > 1"), "shared-slices")
+        rare.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+        .where("n > 1"), "shared-shingles")
     pairs = shared.select(F.col("low").alias("a"), F.col("high").alias("b"))
-    more = broadcast_if_small(shared.where("n > 2").select("slice", "low"))
-    near = connected_components(pairs.union(slices.join(more, "slice").select("low", "id")).where("a <> b"))
+    more = broadcast_if_small(shared.where("n > 2").select("shingle", "low"))
+    near = connected_components(pairs.union(rare.join(more, "shingle").select("low", "id")).where("a <> b"))
 
     near = near.select("id", F.col("root").alias("region"))
     members = materialize(
-        docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
-        .join(broadcast_if_small(near), "id")
-        .select("region", F.lit(0).alias("side"), "id", _shingles(F.col("text"), width).alias("shingles")), "members")
+        sets.join(broadcast_if_small(near), "id").select("region", F.lit(0).alias("side"), "id", "shingles"), "members")
     links = _join_regions(_divide(members, threshold), threshold)
     groups = connected_components(links.union(copies.toDF("a", "b")))
     return points.select("id", "n_shingles").join(broadcast_if_small(groups), "id", "left").select(
