@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "soc_events", "legacy_events", "triage_examples", "chat_turns", "vocab", "label_answers",
-    "events", "documents", "labels", "conversations",
+    "events", "documents", "labels", "conversations", "model_answers",
 )
 
 

@@ -347,7 +347,7 @@ def test_answer_field_parsing(spark):
 def test_baseline_scores_the_test_split(spark, data_dir):
     from triagekit.plans import scoring as plan_scoring
 
-    rows = {r["label"]: r for r in plan_scoring.score_triage_model_on_test(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    rows = {r["label"]: r for r in plan_scoring.score_answers_on_test(plan_scoring.triage_examples(spark, os.path.join(data_dir, "sf0.01"))).collect()}
     test_rows = spark.read.parquet(os.path.join(data_dir, "sf0.01", "triage_examples.parquet")).where("split = 'test'").count()
     assert rows["overall"]["examples"] == test_rows
     assert 0.0 <= rows["overall"]["recall"] <= 1.0

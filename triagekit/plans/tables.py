@@ -12,6 +12,7 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "legacy_events": ("event_id",),
     "triage_examples": ("example_id",),
     "chat_turns": ("conv_id",),
+    "model_answers": ("example_id",),
     "documents": ("doc_id",),
     "events": ("event_id",),
     "labels": ("doc_id",),

@@ -71,14 +71,18 @@ def read_splits(
 
     A single file is read as it is.  A folder must carry the marker of a finished
     write, since a stopped one can leave part files behind; ``finished=False`` also
-    takes folders without it, such as copies.  A missing path is an error.
+    takes folders without it, such as copies.  A missing path is an error, and so is a
+    line that isn't a JSON object.
     """
     frames = []
     for name, path in paths.items():
         if finished and not fs.is_file(spark, path):
             require_committed(spark, path)
-        frame = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-        frames.append(frame.select(F.lit(name).alias(split), *schema.fieldNames()))
+        line = F.col("value")
+        parsed = F.when(line.rlike(r"(?s)^\s*\{.*\}\s*$"), F.from_json(line, schema, {"mode": "FAILFAST"})).otherwise(
+            F.raise_error(F.concat(F.lit(f"not a JSON object in {path}: "), F.substring(line, 1, 100))))
+        frame = spark.read.option("lineSep", "\n").text(path).select(parsed.alias("example"))
+        frames.append(frame.select(F.lit(name).alias(split), "example.*"))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
