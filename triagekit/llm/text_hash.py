@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at a time, so that memory does not follow the batch.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256)
@@ -31,12 +31,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 def byte_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts as UTF-8 in runs of about ``BLOCK_BYTES``, NULL as empty."""
     block, size = [], 0
-    for text in texts.cast(pa.binary()).to_pylist():
-        block.append(text or b"")
-        size += len(block[-1])
-        if size >= BLOCK_BYTES:
-            yield block
-            block, size = [], 0
+    for start in range(0, len(texts), 100):
+        for text in texts.slice(start, 100).cast(pa.binary()).to_pylist():
+            block.append(text or b"")
+            size += len(block[-1])
+            if size >= BLOCK_BYTES:
+                yield block
+                block, size = [], 0
     if block:
         yield block
 
