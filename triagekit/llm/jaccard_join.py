@@ -106,11 +106,10 @@ def _own_shingles(texts: DataFrame, width: int, sixteenths: int, parts: int) ->
         shingle = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint32)
         owner = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
         _, first, count = np.unique(shingle, return_index=True, return_counts=True)
-        ids, own = np.unique(owner[first[count == 1]], return_counts=True)
-        return pa.table({"id": ids, "own": own})
+        return pa.table({"id": owner[first[count == 1]]})
 
     dealt = texts.mapInArrow(deal, "part long, shingles binary, owners binary")
-    return dealt.groupBy("part").applyInArrow(single, "id long, own long").groupBy("id").agg(F.sum("own").alias("own"))
+    return dealt.groupBy("part").applyInArrow(single, "id long").groupBy("id").agg(F.count("*").alias("own"))
 
 
 def _rarest_shingles(members: DataFrame, threshold: float) -> DataFrame:
