@@ -79,7 +79,7 @@ def test_streams_survive_restart(spark, data_dir, scratch):
     expected = clean.clean_events(clean.conform_schema(events, keep=("event_id", "ingested_at")))
     got = spark.read.parquet(f"{scratch}/clean")
     assert _bag(got.select(*expected.columns)) == _bag(expected)
-    counts = dict(spark.read.parquet(f"{scratch}/counts").collect())
+    counts = dict(streaming.read_label_counts(spark, f"{scratch}/counts").collect())
     assert counts == dict(expected.groupBy("label_binary").count().collect())
     examples = streaming.read_stream_examples(spark, f"{scratch}/ex")
     assert examples.count() == expected.count()

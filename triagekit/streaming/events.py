@@ -8,8 +8,9 @@ repeating rows:
 * ``start_clean_events``   - append-only Parquet file sink (exactly once through
   the sink's commit log).
 * ``start_label_counts``   - running count per label in the state store; each
-  micro-batch replaces the result table with the complete counts.  No
-  watermark: late events count like any other and nothing expires.
+  micro-batch adds the complete counts in a folder of its own, so readers find
+  whole counts at any time.  No watermark: late events count like any other and
+  nothing expires.
 * ``start_triage_examples`` - rendered examples appended to a JSON file sink,
   partitioned by split.  The split is a keyed draw on the event id, so a row's
   split is fixed on first sight and survives restarts without any state.
@@ -18,6 +19,7 @@ repeating rows:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -63,21 +65,31 @@ def start_clean_events(spark: SparkSession, source_dir: str, schema: StructType,
 def start_label_counts(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
                        checkpoint_dir: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep clean-event counts per label; the table always holds the complete counts."""
+    """Keep clean-event counts per label; ``read_label_counts`` returns the newest.
+
+    A table belongs to one checkpoint folder, whose batch numbers order its counts."""
     stream = event_file_stream(spark, source_dir, schema, max_files_per_trigger)
     counts = clean_event_stream(stream).groupBy(LABEL_COL).count()
 
-    def replace_table(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table_dir)
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        # One file, so that the counts of a batch appear all at once.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(replace_table)
+        .foreachBatch(add_counts)
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now).start()
 
 
+def read_label_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The complete counts that the newest finished batch of ``start_label_counts`` wrote."""
+    counts = spark.read.schema(f"{LABEL_COL} string, count bigint, batch bigint").parquet(table_dir)
+    newest = counts.agg(F.max("batch")).first()[0]
+    return counts.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
 def start_triage_examples(spark: SparkSession, source_dir: str, schema: StructType, answers: DataFrame,
                           out_dir: str, checkpoint_dir: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
