@@ -67,7 +67,7 @@ def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document: counts and digest of the patterns' spans, and all spans."""
+    """Secrets in every document: counts and digest of the patterns' spans, and all spans with scores."""
     docs = read_table(spark, root, "documents")
     found = docs.select("doc_id", secret_spans(spark, docs["text"], train_secret_model(docs)).alias("found"))
     base = F.filter("found", lambda s: s["kind"] != "learned")
@@ -80,7 +80,7 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
-                        listed("found").alias("spans"))
+                        listed("found").alias("spans"), F.col("found.score").alias("scores"))
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:
