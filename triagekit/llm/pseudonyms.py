@@ -8,7 +8,7 @@ or ISO dates never share one.
 
 | value | what is permuted |
 |---|---|
-| card and account numbers, 13 to 19 digits | all but the last digit, which keeps or breaks the checksum as before |
+| card and account numbers, 13 to 19 digits, also next to other numbers | all but the last digit, which keeps or breaks the checksum as before |
 | telephone and social security numbers | the last nine or ten digits |
 | IPv4 addresses | all four bytes |
 | calendar dates from 1880 to 2126 | the day; day-first is tried before month-first |
@@ -32,7 +32,13 @@ _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _ADDRESS = rf"(?<![\w.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\w|\.\d)"
 _DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d([/.])\d\d\1\d{4})(?![\w-]|[./]\d)"
-_ACCOUNT = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![ -]?\d|\w)"
+# Cards as they are printed, told from years and codes next to them by their first digits.
+_CARD = (r"(?:(?:[4-6]\d|2[2-7]|35)\d\d(?:[ -]\d{4}){3}|3[47]\d\d[ -]\d{6}[ -]\d{5}|3[0689]\d\d[ -]\d{6}[ -]\d{4}"
+         r"|\d{13,19})(?!\w)")
+# One to three digits after four groups of four may belong to them or not: ``_account`` decides.
+_TAIL = r"(?:(?<=\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})[ -]\d{1,3}(?![\w/]|[ .-]\d))?"
+_ACCOUNT = (rf"(?:(?<![\w.+-])|(?<=\d-))(?:{_CARD}{_TAIL}|(?!(?:19|20)\d\d(?:[ -]\d{{4}}){{4}}(?!\w))\d{{4}}(?:[ -]\d{{4}}){{3}}(?!\w){_TAIL}"
+            rf"|(?<!-)\d(?:(?![ -]{_CARD})[ -]?\d){{12,18}}(?![ -]?\d|\w))")
 _PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 _SOCIAL = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
 PERSONAL = "|".join((_EMAIL, _ADDRESS, _DATE, _SOCIAL, _PHONE, _ACCOUNT))
@@ -89,6 +95,16 @@ def _refill(value: Column, digits: Column) -> Column:
 
 
 def _account(key: str, value: Column) -> Column:
+    """A valid card number with a short number after it is permuted alone."""
+    card = F.left(value, F.lit(19))
+    first = F.regexp_replace(card, r"\D", "")
+    alone = value.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]") & (
+        F.right(first, F.lit(1)).cast("int") == _check_digit(F.left(first, F.lit(15))))
+    number = F.when(alone, card).otherwise(value)
+    return F.concat(_whole_account(key, number), F.substring(value, F.length(number) + 1, F.length(value)))
+
+
+def _whole_account(key: str, value: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     off = F.right(digits, F.lit(1)).cast("int") - _check_digit(body) + 10
