@@ -9,9 +9,10 @@ or ISO dates never share one.
 | value | what is permuted |
 |---|---|
 | card and account numbers, 13 to 19 digits, also next to other numbers | all but the last digit, which keeps or breaks the checksum as before |
-| telephone and social security numbers | the last nine or ten digits |
+| telephone numbers, with or without separators | what follows the country code |
+| social security numbers | all nine digits |
 | IPv4 addresses | all four bytes |
-| calendar dates from 1880 to 2126 | the day; day-first is tried before month-first |
+| calendar dates from 1880 to 2126 | the day, a time after it stays; day-first is tried before month-first |
 | e-mail addresses | have no fixed format: name and domain become keyed hashes |
 
 Dates that no calendar has and numbers inside longer words stay.  NULL stays NULL.
@@ -31,7 +32,9 @@ DAY_SIDE = 300
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _ADDRESS = rf"(?<![\w.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\w|\.\d)"
-_DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d([/.])\d\d\1\d{4})(?![\w-]|[./]\d)"
+_DAY = r"(?:\d{4}-\d\d?-\d\d?|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})"
+# A time may follow at once, as in 1990-03-14T10:00.
+_DATE = rf"(?<![\w./-]){_DAY}(?:(?=[Tt]\d\d)|(?![\w-]|[./]\d))"
 # Cards as they are printed, told from years and codes next to them by their first digits.
 _CARD = (r"(?:(?:[4-6]\d|2[2-7]|35)\d\d(?:[ -]\d{4}){3}|3[47]\d\d[ -]\d{6}[ -]\d{5}|3[0689]\d\d[ -]\d{6}[ -]\d{4}"
          r"|\d{13,19})(?!\w)")
@@ -39,9 +42,16 @@ _CARD = (r"(?:(?:[4-6]\d|2[2-7]|35)\d\d(?:[ -]\d{4}){3}|3[47]\d\d[ -]\d{6}[ -]\d
 _TAIL = r"(?:(?<=\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})[ -]\d{1,3}(?![\w/]|[ .-]\d))?"
 _ACCOUNT = (rf"(?:(?<![\w.+-])|(?<=\d-))(?:{_CARD}{_TAIL}|(?!(?:19|20)\d\d(?:[ -]\d{{4}}){{4}}(?!\w))\d{{4}}(?:[ -]\d{{4}}){{3}}(?!\w){_TAIL}"
             rf"|(?<!-)\d(?:(?![ -]{_CARD})[ -]?\d){{12,18}}(?![ -]?\d|\w))")
-_PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+_PHONE = (r"(?<![\w.+-])(?:(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|1?[2-9]\d\d[2-9]\d{6})(?!\w)")
 _SOCIAL = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
-PERSONAL = "|".join((_EMAIL, _ADDRESS, _DATE, _SOCIAL, _PHONE, _ACCOUNT))
+# Country codes, and those whose numbers all have nine or ten digits after them.  Where the
+# length isn't known, digits in groups belong to the number until a card or a date follows.
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
+_GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])?"
+_ABROAD = (rf"(?<![\w.+-])(?:\+(?:[17]|44|52|57|63|9[0-2])(?:[ .-]?\(0\))?(?:{_GAP}\d){{10}}(?!\w)"
+           rf"|\+(?:27|3[1346]|4[018]|61|351|420)(?:[ .-]?\(0\))?(?:{_GAP}\d){{9}}(?!\w)"
+           rf"|{_COUNTRY}(?:(?![ -](?:{_CARD}|{_DAY})){_GAP}\d){{6,12}}(?!\w))")
+PERSONAL = "|".join((_EMAIL, _ADDRESS, _DATE, _SOCIAL, _ABROAD, _PHONE, _ACCOUNT))
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -112,10 +122,16 @@ def _whole_account(key: str, value: Column) -> Column:
     return _refill(value, F.concat(mixed, ((_check_digit(mixed) + off) % 10).cast("string")))
 
 
-def _number(key: str, value: Column, last: int, kind: str) -> Column:
+def _number(key: str, value: Column, last: Column, kind: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     return _refill(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - last),
-                                   _digits(key, kind, F.right(digits, F.lit(last)))))
+                                   _digits(key, kind, F.right(digits, last))))
+
+
+def _phone(key: str, value: Column) -> Column:
+    """The country code stays, so a number with and without it has one pseudonym."""
+    own = F.regexp_replace(F.regexp_replace(value, rf"^{_COUNTRY}", ""), r"\D", "")
+    return _number(key, value, F.when(value.startswith("+"), F.length(own)).otherwise(10), "phone")
 
 
 def _address(key: str, value: Column) -> Column:
@@ -128,13 +144,14 @@ def _address(key: str, value: Column) -> Column:
 
 def _date(key: str, value: Column) -> Column:
     result = value
-    mark = F.substring(value, 3, 1)
-    for layout, where in (("MM/dd/yyyy", mark == "/"), ("dd/MM/yyyy", mark == "/"), ("dd.MM.yyyy", mark == "."),
-                          ("yyyy-MM-dd", F.substring(value, 5, 1) == "-")):
+    short = value.rlike(r"(?:^|\D)\d(?:\D|$)")
+    for layout, mark in (("M/d/yyyy", "/"), ("d/M/yyyy", "/"), ("d.M.yyyy", "."), ("yyyy-M-d", "-")):
+        padded = layout.replace("M", "MM").replace("d", "dd")
         day = F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         mixed = _feistel(key, "date", F.floor(day / DAY_SIDE), day % DAY_SIDE, (F.lit(DAY_SIDE), F.lit(DAY_SIDE)))
         moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (mixed["left"] * DAY_SIDE + mixed["right"]).cast("int"))
-        result = F.when(where & day.between(0, DAY_SIDE * DAY_SIDE - 1), F.date_format(moved, layout)).otherwise(result)
+        result = F.when(value.contains(mark) & day.between(0, DAY_SIDE * DAY_SIDE - 1),
+                        F.when(short, F.date_format(moved, layout)).otherwise(F.date_format(moved, padded))).otherwise(result)
     return result
 
 
@@ -148,9 +165,9 @@ def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one value that ``PERSONAL`` has found."""
     return (F.when(value.contains("@"), _email(key, value))
             .when(value.rlike(rf"^(?:\d{{1,3}}\.){{3}}\d{{1,3}}$"), _address(key, value))
-            .when(value.rlike(r"^(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})$"), _date(key, value))
-            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _number(key, value, 9, "social"))
-            .when(value.rlike(rf"^(?:{_PHONE})$"), _number(key, value, 10, "phone"))
+            .when(value.rlike(rf"^{_DAY}$"), _date(key, value))
+            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _number(key, value, F.lit(9), "social"))
+            .when(value.startswith("+") | value.rlike(rf"^(?:{_PHONE})$"), _phone(key, value))
             .otherwise(_account(key, value)))
 
 
