@@ -13,6 +13,9 @@ as neighbours, but neither its suffixes nor their texts fit one machine or one s
 3. *Buckets.*  Suffixes around one repeated piece form a bucket.  Buckets arrive sorted
    and are resolved a few thousand suffixes at a time: for each start, sorting the ranks
    of the next ``LENGTH`` bytes brings equal strings together.
+4. *Large buckets.*  A piece that very many documents share has its bucket divided at
+   random into parts of about ``BUCKET`` suffixes.  Each part passes on every different
+   string once, by its rank, and strings that come from two parts are repeated too.
 
 Equal documents are one text in all of this; each of their bytes repeats anyway.
 Texts are UTF-8 bytes, NULL is empty, and texts shorter than ``LENGTH`` stay whole.
@@ -37,6 +40,8 @@ CORE = 68
 # Consecutive pieces inside one string, and bytes around a piece that its strings reach.
 STARTS = LENGTH - CORE + 1
 AROUND = LENGTH - CORE
+# Suffixes that are sorted at once; larger buckets are divided.
+BUCKET = 20_000
 # Places or ranges that are sent to every task at most, 24 bytes each; beyond, texts move.
 BROADCAST_ITEMS = 500_000
 
@@ -128,9 +133,11 @@ def _surroundings(text: Column, places: Column) -> Column:
     return cut(text, places)
 
 
-def _repeats(bucket: np.ndarray, before: np.ndarray, after: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _repeats(bucket: np.ndarray, before: np.ndarray, after: np.ndarray, around: list[bytes],
+             divided: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]:
     """How far the repeated strings around each suffix's piece reach to the left of the
-    piece's start and to its right; 0 and 0 if none is repeated."""
+    piece's start and to its right; 0 and 0 if none is repeated.  Then, for each start,
+    one suffix and the rank of every different string in ``divided`` buckets."""
     width = AROUND + LENGTH
     data = np.frombuffer(b"".join(t.rjust(AROUND - b + len(t), b"\0").ljust(width, b"\0")
                                   for b, t in zip(before, around)), dtype=np.uint8).reshape(-1, width)
@@ -138,7 +145,7 @@ def _repeats(bucket: np.ndarray, before: np.ndarray, after: np.ndarray, around:
     sums = np.zeros(len(data), dtype=np.uint64)
     for column in range(AROUND, width):
         sums += _BYTE[data[:, column]] * power[column]
-    left, right = np.zeros(len(data), int), np.zeros(len(data), int)
+    left, right, different = np.zeros(len(data), int), np.zeros(len(data), int), []
     for shift in range(AROUND + 1):  # strings that start ``shift`` bytes before the piece
         if shift:
             start = AROUND - shift
@@ -150,11 +157,16 @@ def _repeats(bucket: np.ndarray, before: np.ndarray, after: np.ndarray, around:
         found = rows[order[np.append(same, False) | np.append(False, same)]] if len(rows) > 1 else rows[:0]
         left[found] = shift
         right[found] = np.maximum(right[found], LENGTH - shift)
-    return left, right
+        if divided.any():
+            first = order[np.append(True, ~same)[:len(order)]]
+            first = first[divided[rows[first]]]
+            different.append((shift, rows[first], ranks[first]))
+    return left, right, different
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated spans from suffixes that arrive sorted by bucket."""
+    """Repeated spans from suffixes that arrive sorted by bucket and part; those with a
+    ``string`` are repeated only if another part has it too."""
     held = None
 
     def numbers(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
@@ -162,13 +174,22 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def spans(table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
         hit, at = right > 0, numbers(table, "at").astype(np.int64)
+        none = pa.nulls(int(hit.sum()), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array(numbers(table, "id")[hit]), pa.array((at - left)[hit]), pa.array((at + right)[hit])],
-            names=["id", "start", "end"])
-
-    def sort_bucket(table: pa.Table) -> pa.RecordBatch:
-        return spans(table, *_repeats(numbers(table, "rank").view(np.uint64), numbers(table, "before"),
-                                      numbers(table, "after"), table.column("around").to_pylist()))
+            [pa.array(numbers(table, "id")[hit]), pa.array((at - left)[hit]), pa.array((at + right)[hit]), none, none],
+            names=["id", "start", "end", "rank", "string"])
+
+    def sort_buckets(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, at, rank, part = (numbers(table, name) for name in ("id", "at", "rank", "part"))
+        # Parts of one bucket may meet in a task: they are sorted as one.
+        left, right, different = _repeats(rank.view(np.uint64), numbers(table, "before"), numbers(table, "after"),
+                                          table.column("around").to_pylist(), part >= 0)
+        yield spans(table, left, right)
+        for shift, rows, strings in different:
+            start = at[rows].astype(np.int64) - shift
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[rows]), pa.array(start), pa.array(start + LENGTH), pa.array(rank[rows]),
+                 pa.array(strings.view(np.int64))], names=["id", "start", "end", "rank", "string"])
 
     for batch in batches:
         before, after = numbers(batch, "before"), numbers(batch, "after")
@@ -176,13 +197,27 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(batch, before, np.where(known, after, 0))
         table = pa.Table.from_batches([batch.filter(batch.column("around").is_valid())])
         held = table if held is None else pa.concat_tables([held, table])
-        ranks = numbers(held, "rank")
-        whole = int(np.searchsorted(ranks, ranks[-1])) if len(ranks) else 0
-        if whole:  # the last bucket may go on in the next batch
-            yield sort_bucket(held.slice(0, whole))
-            held = held.slice(whole)
+        ranks, parts = numbers(held, "rank"), numbers(held, "part")
+        open_ = np.flatnonzero((ranks != ranks[-1]) | (parts != parts[-1])) if len(ranks) else []
+        if len(open_):  # the last bucket may go on in the next batch
+            yield from sort_buckets(held.slice(0, int(open_[-1]) + 1))
+            held = held.slice(int(open_[-1]) + 1)
     if held is not None and len(held):
-        yield sort_bucket(held)
+        yield from sort_buckets(held)
+
+
+def _shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of spans that arrive sorted by string and rank, those whose string comes twice."""
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch] if last is None else [last, batch])
+        strings, ranks = (table.column(name).to_numpy() for name in ("string", "rank"))
+        same = (strings[1:] == strings[:-1]) & (ranks[1:] == ranks[:-1])
+        last = batch.slice(len(batch) - 1)  # the next batch may go on with its string
+        found = table.select(["id", "start", "end"]).filter(pa.array(np.append(same, False) | np.append(False, same)))
+        yield from found.to_batches()
 
 
 def _with_items(texts: DataFrame, items: DataFrame, column: str, how: str) -> DataFrame:
@@ -199,17 +234,27 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     copies = materialize(sampled.select("id", "content", "n_bytes").join(broadcast_if_small(equal), "content"), "copies")
     single = sampled.join(broadcast_if_small(copies.where("id <> first").select("id")), "id", "left_anti")
     pieces = single.select("id", F.inline("pieces"))
-    repeated = pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
-    places = materialize(
-        pieces.join(repeated, "rank").groupBy("id").agg(F.collect_list(F.struct("at", "rank")).alias("places")), "places")
+    repeated = pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1")
+    # Small buckets are whole and have part -1.
+    part = F.when(F.col("n") > BUCKET, F.pmod(F.xxhash64("id", "at"), F.ceil(F.col("n") / BUCKET))).otherwise(-1).cast("int")
+    places = materialize(pieces.join(repeated, "rank").withColumn("part", part).groupBy("id").agg(
+        F.collect_list(F.struct("at", "rank", "part")).alias("places"), F.max("part").alias("most")), "places")
+    divided = not places.where("most >= 0").isEmpty()
+    places = places.drop("most")
     texts = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(
         broadcast_if_small(places.select("id")), "id", "left_semi")
     texts = _with_items(texts, places, "places", "inner")
     suffixes = texts.select("id", F.explode(F.arrays_zip(
         "places", _surroundings(F.col("text"), F.col("places.at")).alias("cut"))).alias("s")).select(
-        "id", "s.places.rank", "s.cut.*")
-    found = (suffixes.repartition("rank").sortWithinPartitions("rank")
-             .mapInArrow(_resolve, "id long, start long, end long"))
+        "id", "s.places.rank", "s.places.part", "s.cut.*")
+    found = (suffixes.repartition("rank", "part").sortWithinPartitions("rank", "part")
+             .mapInArrow(_resolve, "id long, start long, end long, rank long, string long"))
+    if divided:
+        found = materialize(found, "strings")
+        shared = (found.where("string IS NOT NULL").repartition("string", "rank").sortWithinPartitions("string", "rank")
+                  .mapInArrow(_shared_strings, "id long, start long, end long"))
+        found = found.where("string IS NULL").select("id", "start", "end").union(shared)
+    found = found.select("id", "start", "end")
     whole = copies.where(F.col("n_bytes") >= LENGTH).select("id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
     sorted_ = F.sort_array(F.collect_list(F.struct("start", "end")))
     return found.union(whole).groupBy("id").agg(sorted_.alias("all")).select("id", _merged(F.col("all")).alias("spans"))
