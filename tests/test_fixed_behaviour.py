@@ -28,7 +28,7 @@ def test_subsets_of_any_size_are_exact_and_nested(spark, scratch):
 
 
 def test_report_returns_every_text(spark, scratch):
-    texts = ["benign", "benign ", " benign", "", None, "a\r\nb", "a\nb", "a,b", 'say "x"', "\\N "]
+    texts = ["benign", "benign ", " benign", "", None, "a\r\nb", "a\nb", "a,b", 'say "x"', "\\N ", "\\N", "NULL", '""', "\\"]
     rows = [(t, i) for i, t in enumerate(texts)]
     path = files.write_report(spark.createDataFrame(rows, "label string, n int"), os.path.join(scratch, "r"))
     with open(os.path.join(path, "notes.csv"), "w") as stray:

@@ -56,3 +56,7 @@ def test_a_line_that_is_no_object_is_an_error(spark, scratch, line):
         out.write('{"input": "a"}\n' + line + '\n{"input": "b"}\n')
     with pytest.raises(Exception, match="JSON|MALFORMED"):
         files.read_splits(spark, {"train": path}).collect()
+    with pytest.raises(Exception, match="not a JSON object"):
+        files.read_splits(spark, {"train": path}).count()
+    with pytest.raises(Exception, match="not a JSON object"):
+        files.read_splits(spark, {"train": path}).select("split").collect()

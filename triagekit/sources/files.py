@@ -8,6 +8,7 @@ in-progress ``_temporary`` files are never data.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,8 @@ def read_splits(
         line = F.col("value")
         parsed = F.when(line.rlike(r"(?s)^\s*\{.*\}\s*$"), F.from_json(line, schema, {"mode": "FAILFAST"})).otherwise(
             F.raise_error(F.concat(F.lit(f"not a JSON object in {path}: "), F.substring(line, 1, 100))))
-        frame = spark.read.option("lineSep", "\n").text(path).select(parsed.alias("example"))
+        # The test for NULL makes every action parse every line, also a plain count.
+        frame = spark.read.option("lineSep", "\n").text(path).select(parsed.alias("example")).where("example IS NOT NULL")
         frames.append(frame.select(F.lit(name).alias(split), "example.*"))
     out = frames[0]
     for frame in frames[1:]:
@@ -110,7 +112,8 @@ def write_report(df: DataFrame, path: str, partitions: int | None = None) -> str
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV report folder whose part files each start with a header line.
 
-    A folder with no part files is an error, not an empty report.
+    A folder with no part files is an error, not an empty report.  The parser marks a
+    NULL by a text that is drawn anew for each reading, so no stored text is taken for one.
     """
     if not fs.data_files(spark, path):
         raise FileNotFoundError(f"no part files in report folder {path}")
@@ -120,7 +123,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         .option("escape", '"')
         .option("multiLine", True)
         .option("emptyValue", "")
-        .option("nullValue", "\\N")
+        .option("nullValue", uuid.uuid4().hex)
         .option("pathGlobFilter", "part-*")
         .option("mode", "FAILFAST")
         .csv(path)
