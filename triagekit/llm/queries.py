@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.llm.chosen_path import near_copies
 from triagekit.llm.exact_dedup import find_copies
+from triagekit.llm.hard_negatives import hard_negatives
 from triagekit.llm.jaccard_join import similar_documents
 from triagekit.llm.language_id import identify_languages, train_language_model
 from triagekit.llm.mixing import plan_mix
@@ -17,8 +19,9 @@ from triagekit.llm.pseudonyms import pseudonymize
 from triagekit.llm.repeated_text import remove_repeats
 from triagekit.llm.secret_scan import secret_spans, train_secret_model
 from triagekit.llm.token_files import token_index, write_token_files
+from triagekit.llm.whitening import fit_whitening, identity_error, usable_vector, whiten
 from triagekit.plans.tables import read_table
-from triagekit.session import fresh_dir
+from triagekit.session import fresh_dir, materialize
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -99,3 +102,41 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without passages of 200 bytes that occur elsewhere."""
     return remove_repeats(read_table(spark, root, "documents")).select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its eight leading components, one row each, from entries in steps of 1/1024.
+
+    ``deviation`` is the squared distance from the mean times the squared number of rows,
+    NULL beyond 64 bits."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    table = read_table(spark, root, "embeddings")
+    table = table.where(usable_vector("embedding")).select("vec_id", steps.alias("embedding"))
+    model = fit_whitening(table)
+    found = materialize(whiten(table, model), "whitened")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    away = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.rows), x), s))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*[F.lit(float(e) / model.total_variance) for e in model.eigenvalues]).cast("array<double>")
+    rows = found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(identity_error(found)).cast("double").alias("identity_error"))
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, in whole numbers of 1/256.
+
+    Every seventh label is moved on by one, so that some labels are wrong as in real data."""
+    table = read_table(spark, root, "embeddings").where(usable_vector("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    table = table.select("vec_id", label.alias("label"), steps.alias("embedding"))
+    return hard_negatives(table, F.col("vec_id") % 100 == 0)
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of texts that share four fifths of their four-word shingles."""
+    found = near_copies(read_table(spark, root, "documents"), width=4)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
