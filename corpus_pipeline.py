@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.functions.joins import broadcast_if_small
 from triagekit.llm.exact_dedup import drop_copies
 from triagekit.llm.jaccard_join import drop_near_copies
 from triagekit.llm.language_id import identify_languages, train_language_model
@@ -23,9 +24,18 @@ CLEAR_LANGUAGE = 0.5
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and those that no known language fits best."""
-    found = identify_languages(docs, train_language_model(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= CLEAR_LANGUAGE)).select(docs.columns)
+    """Drop texts without a letter and those that no known language fits best.
+
+    If no text has a language label, there is nothing to compare with, and every text with
+    a letter stays.  Rejected texts are noted by their hash, so that whole rows never pass
+    through Python."""
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = identify_languages(docs.select("text"), model)
+    unclear = found.where((F.col("lang_pred") == "und") | (F.col("score") < CLEAR_LANGUAGE))
+    rejected = materialize(unclear.select(F.xxhash64("text").alias("rejected")).distinct(), "unclear-languages")
+    return docs.join(broadcast_if_small(rejected), F.xxhash64(docs["text"]) == F.col("rejected"), "left_anti")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,11 +26,13 @@ from triagekit.functions.joins import broadcast_if_small
 from triagekit.session import fresh_dir, materialize
 
 # State lives on disk.  Space is not reserved ahead: a small input in many partitions
-# would hold megabytes for each of them.
+# would hold megabytes for each of them.  All partitions on an executor share its memory.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 ARRIVAL_SCHEMA = "id long, digest string, locator string"
 

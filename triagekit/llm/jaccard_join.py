@@ -19,7 +19,8 @@ Documents are dealt into regions and joined region by region, in three steps.
 Documents with equal sets are one point, represented by the smallest id, so thousands
 of copies cost as much as one.  No step samples, caps or drops candidates.
 
-NULL texts and texts without words have an empty set and link with nothing.
+NULL texts and texts without words have an empty set and link with nothing, and neither
+do rows without an id.
 """
 
 from __future__ import annotations
@@ -254,7 +255,7 @@ def similar_documents(
         docs.select(docs[key].cast("long").alias("id"), _describe(docs[text], width).alias("set"))
         .select("id", "set.*"), "shingle-sets")
     equal = materialize(
-        points.where("n_shingles > 0").groupBy("n_shingles", "set_hash")
+        points.where("n_shingles > 0 AND id IS NOT NULL").groupBy("n_shingles", "set_hash")
         .agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "equal-sets")
     copies = points.select("id", "n_shingles", "set_hash").join(
         broadcast_if_small(equal), ["n_shingles", "set_hash"]).select("id", "first")
@@ -263,7 +264,7 @@ def similar_documents(
     # A part of all shingles that unrelated sets fill well beyond what linked ones may differ in.
     sixteenths = min(16, ceil(40 * (1 - threshold)))
     total = points.agg(F.sum("n_shingles")).first()[0] or 0
-    texts = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(
+    texts = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).where("id IS NOT NULL").join(
         broadcast_if_small(copies.select("id")), "id", "left_anti")
     own = _own_shingles(texts, width, sixteenths, 1 + total * sixteenths // (16 * PART_SHINGLES))
     apart = materialize(

@@ -44,12 +44,13 @@ class LanguageModel:
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
     """Lower-cased texts in runs of about ``BLOCK_CHARS`` characters, NULL as empty."""
     block, size = [], 0
-    for text in pc.utf8_lower(pc.fill_null(texts, "")).to_pylist():
-        block.append(text)
-        size += len(text)
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
+    for start in range(0, len(texts), 100):
+        for text in pc.utf8_lower(pc.fill_null(texts.slice(start, 100), "")).to_pylist():
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK_CHARS:
+                yield block
+                block, size = [], 0
     if block:
         yield block
 

@@ -160,5 +160,5 @@ def take_mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: s
     """``docs`` as the mix takes them: each row as often as it was chosen."""
     copies = (plan_mix(docs, text, key, source).where("copies > 0").groupBy(F.col("id").alias("_id"))
               .agg(F.max("copies").cast("int").alias("_copies")))
-    chosen = docs.join(broadcast_if_small(copies), docs[key] == F.col("_id"))
+    chosen = docs.join(broadcast_if_small(copies), docs[key].eqNullSafe(F.col("_id")))
     return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
