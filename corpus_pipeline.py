@@ -17,6 +17,7 @@ from triagekit.llm.jaccard_join import drop_near_copies
 from triagekit.llm.language_id import identify_languages, train_language_model
 from triagekit.llm.mixing import take_mix
 from triagekit.llm.packing import pack_batches
+from triagekit.llm.settings import TEXT_BATCHES, settings
 from triagekit.session import materialize
 
 # A text whose likeliest language is less probable than this has no clear language.
@@ -34,7 +35,8 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.where(docs["text"].rlike(r"\p{L}"))
     found = identify_languages(docs.select("text"), model)
     unclear = found.where((F.col("lang_pred") == "und") | (F.col("score") < CLEAR_LANGUAGE))
-    rejected = materialize(unclear.select(F.xxhash64("text").alias("rejected")).distinct(), "unclear-languages")
+    with settings(spark, TEXT_BATCHES):
+        rejected = materialize(unclear.select(F.xxhash64("text").alias("rejected")).distinct(), "unclear-languages")
     return docs.join(broadcast_if_small(rejected), F.xxhash64(docs["text"]) == F.col("rejected"), "left_anti")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.functions.joins import broadcast_if_small
+from triagekit.llm.settings import settings
 from triagekit.session import fresh_dir, materialize
 
 # State lives on disk.  Space is not reserved ahead: a small input in many partitions
@@ -55,10 +56,7 @@ def update_seen_texts(spark: SparkSession, arrivals: str, state: str) -> DataFra
     Returns one row per digest: ``digest, id, locator, copies``.  Files that an
     earlier call has read are skipped, so the state costs what is new.
     """
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    for name, value in STATE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
+    with settings(spark, STATE_SETTINGS):
         seen = (spark.readStream.schema(ARRIVAL_SCHEMA).parquet(arrivals)
                 .groupBy("digest")
                 .agg(F.min("id").alias("id"), F.min_by("locator", "id").alias("locator"),
@@ -69,12 +67,6 @@ def update_seen_texts(spark: SparkSession, arrivals: str, state: str) -> DataFra
 
         (seen.writeStream.outputMode("update").trigger(availableNow=True)
          .option("checkpointLocation", f"{state}/checkpoint").foreachBatch(write).start().awaitTermination())
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
     # An entry changes only towards a smaller id and more copies: the last version wins.
     return (spark.read.schema("digest string, id long, locator string, copies long, batch long")
             .parquet(f"{state}/seen").groupBy("digest")

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.joins import broadcast_if_small
 from triagekit.llm.components import connected_components
+from triagekit.llm.settings import TEXT_BATCHES, settings
 from triagekit.llm.text_hash import byte_blocks, mix, shingle_sets
 from triagekit.session import materialize
 
@@ -251,6 +252,11 @@ def similar_documents(
     Two documents link when the Jaccard similarity of their ``width``-word shingle sets
     reaches ``threshold`` (whole percents); a component is named by its smallest id.
     """
+    with settings(docs.sparkSession, TEXT_BATCHES):
+        return _similar_documents(docs, text, key, width, threshold)
+
+
+def _similar_documents(docs: DataFrame, text: str, key: str, width: int, threshold: float) -> DataFrame:
     points = materialize(
         docs.select(docs[key].cast("long").alias("id"), _describe(docs[text], width).alias("set"))
         .select("id", "set.*"), "shingle-sets")
