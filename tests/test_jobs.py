@@ -96,3 +96,14 @@ def test_command_line_with_two_exports_matches_the_job(spark, data_dir, scratch)
     written = _read_back(spark, f"{scratch}/out")
     job = dataset.multi_source_triage_dataset(spark, root).select("split", "instruction", "input", "output")
     assert _bag(written) == _bag(job)
+
+
+def test_old_label_counts_are_removed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming, "KEPT_BATCHES", 2)
+    events = spark.createDataFrame([(k, "benign", "a message that is long enough") for k in range(5)],
+                                   "event_id long, label_binary string, message_sanitized string")
+    events.repartition(5).write.parquet(f"{scratch}/source")
+    streaming.start_label_counts(spark, f"{scratch}/source", events.schema, f"{scratch}/counts", f"{scratch}/state",
+                                 max_files_per_trigger=1).awaitTermination()
+    assert len([name for name in os.listdir(f"{scratch}/counts") if name.startswith("batch=")]) == 2
+    assert [tuple(r) for r in streaming.read_label_counts(spark, f"{scratch}/counts").collect()] == [("benign", 5)]

@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from triagekit.functions.fs import remove_folder
 from triagekit.functions.presets import KEY_COL, LABEL_COL
 from triagekit.operators import clean, render, sampling
 
 CLEAN_STREAM_KEEP = (KEY_COL, "ingested_at")
+# Label counts of this many batches stay, so that a reader never loses the one it reads.
+KEPT_BATCHES = 20
 
 
 def event_file_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -67,13 +70,20 @@ def start_label_counts(spark: SparkSession, source_dir: str, schema: StructType,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep clean-event counts per label; ``read_label_counts`` returns the newest.
 
-    A table belongs to one checkpoint folder, whose batch numbers order its counts."""
+    A table belongs to one checkpoint folder, whose batch numbers order its counts.  Of the
+    batches that one run writes, the newest ``KEPT_BATCHES`` stay for readers under way."""
     stream = event_file_stream(spark, source_dir, schema, max_files_per_trigger)
     counts = clean_event_stream(stream).groupBy(LABEL_COL).count()
 
+    written: list[str] = []
+
     def add_counts(batch: DataFrame, batch_id: int) -> None:
         # One file, so that the counts of a batch appear all at once.
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        path = f"{table_dir}/batch={batch_id}"
+        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > KEPT_BATCHES:
+            remove_folder(spark, written.pop(0))
 
     writer = (
         counts.writeStream.outputMode("complete")
