@@ -21,6 +21,8 @@ Everything is DataFrame operations and no rows are moved.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,11 +56,11 @@ _ABROAD = (rf"(?<![\w.+-])(?:\+(?:[17]|44|52|57|63|9[0-2])(?:[ .-]?\(0\))?(?:{_G
 PERSONAL = "|".join((_EMAIL, _ADDRESS, _DATE, _SOCIAL, _ABROAD, _PHONE, _ACCOUNT))
 
 
-def _keyed(key: str, *parts: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
+def _keyed(key: Column, *parts: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, *[p.cast("string") for p in parts]), 256)
 
 
-def _feistel(key: str, kind: str, left: Column, right: Column, sizes: tuple[Column, Column]) -> Column:
+def _feistel(key: Column, kind: str, left: Column, right: Column, sizes: tuple[Column, Column]) -> Column:
     """Permute pairs ``(left < sizes[0], right < sizes[1])``: each round adds a keyed
     hash of one half to the other."""
 
@@ -75,7 +77,7 @@ def _feistel(key: str, kind: str, left: Column, right: Column, sizes: tuple[Colu
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn)
 
 
-def _digits(key: str, kind: str, digits: Column) -> Column:
+def _digits(key: Column, kind: str, digits: Column) -> Column:
     """Permute digit strings of equal length, up to 36 digits."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
@@ -104,7 +106,7 @@ def _refill(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, put, lambda state: state["text"])
 
 
-def _account(key: str, value: Column) -> Column:
+def _account(key: Column, value: Column) -> Column:
     """A valid card number with a short number after it is permuted alone."""
     card = F.left(value, F.lit(19))
     first = F.regexp_replace(card, r"\D", "")
@@ -114,7 +116,7 @@ def _account(key: str, value: Column) -> Column:
     return F.concat(_whole_account(key, number), F.substring(value, F.length(number) + 1, F.length(value)))
 
 
-def _whole_account(key: str, value: Column) -> Column:
+def _whole_account(key: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     off = F.right(digits, F.lit(1)).cast("int") - _check_digit(body) + 10
@@ -122,19 +124,19 @@ def _whole_account(key: str, value: Column) -> Column:
     return _refill(value, F.concat(mixed, ((_check_digit(mixed) + off) % 10).cast("string")))
 
 
-def _number(key: str, value: Column, last: Column, kind: str) -> Column:
+def _number(key: Column, value: Column, last: Column, kind: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     return _refill(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - last),
                                    _digits(key, kind, F.right(digits, last))))
 
 
-def _phone(key: str, value: Column) -> Column:
+def _phone(key: Column, value: Column) -> Column:
     """The country code stays, so a number with and without it has one pseudonym."""
     own = F.regexp_replace(F.regexp_replace(value, rf"^{_COUNTRY}", ""), r"\D", "")
     return _number(key, value, F.when(value.startswith("+"), F.length(own)).otherwise(10), "phone")
 
 
-def _address(key: str, value: Column) -> Column:
+def _address(key: Column, value: Column) -> Column:
     part = F.transform(F.split(value, r"\."), lambda b: b.cast("long"))
     size = F.lit(1 << 16)
     mixed = _feistel(key, "address", part[0] * 256 + part[1], part[2] * 256 + part[3], (size, size))
@@ -142,7 +144,7 @@ def _address(key: str, value: Column) -> Column:
                               for x in (F.shiftright(mixed[half], 8), mixed[half] % 256)])
 
 
-def _date(key: str, value: Column) -> Column:
+def _date(key: Column, value: Column) -> Column:
     result = value
     short = value.rlike(r"(?:^|\D)\d(?:\D|$)")
     for layout, mark in (("M/d/yyyy", "/"), ("d/M/yyyy", "/"), ("d.M.yyyy", "."), ("yyyy-M-d", "-")):
@@ -155,13 +157,13 @@ def _date(key: str, value: Column) -> Column:
     return result
 
 
-def _email(key: str, value: Column) -> Column:
+def _email(key: Column, value: Column) -> Column:
     name, domain = (_keyed(key, F.lit(kind), F.lower(part)) for kind, part in (
         ("name", value), ("domain", F.substring_index(value, "@", -1))))
     return F.concat(F.lit("u"), F.left(name, F.lit(12)), F.lit("@d"), F.left(domain, F.lit(8)), F.lit(".example"))
 
 
-def pseudonym(key: str, value: Column) -> Column:
+def pseudonym(key: Column, value: Column) -> Column:
     """The pseudonym of one value that ``PERSONAL`` has found."""
     return (F.when(value.contains("@"), _email(key, value))
             .when(value.rlike(rf"^(?:\d{{1,3}}\.){{3}}\d{{1,3}}$"), _address(key, value))
@@ -171,15 +173,20 @@ def pseudonym(key: str, value: Column) -> Column:
             .otherwise(_account(key, value)))
 
 
-def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with pseudonyms in ``text`` and the number of values found in ``n_found``."""
+def pseudonymize(docs: DataFrame, key: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with pseudonyms in ``text`` and the number of values found in ``n_found``.
+
+    Whoever knows ``key`` can undo the pseudonyms.  It is looked up in a table of one row
+    when the job runs, since a literal would be readable in query plans and logs.  Without a key, a random
+    one is drawn: values are then linked in this result, but with no other one."""
     source = docs[text]
+    own_key = docs.sparkSession.createDataFrame([(key or secrets.token_hex(32),)], "_pseudonym_key string")
     # Most texts hold neither digits nor addresses and are passed on after one look.
     possible = source.rlike("[0-9@]")
     found = F.when(possible, F.regexp_extract_all(source, F.lit(PERSONAL), F.lit(0)))
-    pairs = F.zip_with(F.split(source, PERSONAL, -1), F.transform(found, lambda v: pseudonym(key, v)),
+    pairs = F.zip_with(F.split(source, PERSONAL, -1), F.transform(found, lambda v: pseudonym(F.col("_pseudonym_key"), v)),
                        lambda between, value: F.concat(between, F.coalesce(value, F.lit(""))))
     changed = F.when(F.size(found) > 0, F.array_join(pairs, "")).otherwise(source)
     kept = [c for c in docs.columns if c != "n_found"]
-    return docs.select(*[changed.alias(c) if c == text else docs[c] for c in kept],
+    return docs.withColumn("_pseudonym_key", own_key.scalar()).select(*[changed.alias(c) if c == text else docs[c] for c in kept],
                        F.when(possible, F.size(found)).otherwise(0).alias("n_found"))

@@ -62,10 +62,10 @@ def length_batches(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced.
 
-    The key comes from the setting ``spark.triagekit.pseudonymKey``; a run that sets
-    none gets pseudonyms that link only tables written with the same default."""
+    The key comes from the setting ``spark.triagekit.pseudonymSecret``, whose name makes
+    Spark hide it in its logs.  A run that sets none links values within its own table only."""
     docs = read_table(spark, root, "documents")
-    return pseudonymize(docs, spark.conf.get("spark.triagekit.pseudonymKey", "corpus")).select(
+    return pseudonymize(docs, spark.conf.get("spark.triagekit.pseudonymSecret", None)).select(
         "doc_id", "text", "n_found")
 
 
