@@ -7,8 +7,8 @@ skip all stripes but those that hold the documents it asks for.
 
 The byte-level vocabularies meant here never join characters across the space before a
 word, so a word has the same ids wherever it stands.  Each distinct word is encoded
-once and then looked up.  Texts with other runs of white space around a space are
-encoded whole.
+once and then looked up.  Texts with other runs of white space around a space, or with a
+special token, are encoded whole.
 
 NULL texts count as empty and consist of the end id alone.
 """
@@ -21,31 +21,46 @@ import string
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from triagekit.functions.joins import broadcast_if_small
 from triagekit.session import materialize
 
 END_ID = 2
-# Distinct words whose ids a task remembers at a time.
-KNOWN_WORDS = 400_000
+# Distinct words in one generation of those that a Python worker remembers.
+KNOWN_WORDS = 500_000
+# New words that are encoded as one text.
+JOINED_WORDS = 100
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 _RUN_WITH_SPACE = re.compile(r"\s (?:\s|$)")
 _PUNCTUATION = string.punctuation
 
 
 class WordEncoder:
-    """Encode texts as ``tokenizer`` does, remembering the ids of words."""
+    """Encode texts as the tokenizer in ``spec`` does, remembering the ids of words.
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+    Words are kept in two generations.  When the younger is full it becomes the older one,
+    so words that still occur stay known and rare ones leave."""
+
+    def __init__(self, spec: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+        # Ids of words after a space, and of the punctuation that ends them.
         self.known: dict[str, bytes] = {}
-        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.older: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -53,30 +68,54 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if _RUN_WITH_SPACE.search(text):
+        if _RUN_WITH_SPACE.search(text) or any(token in text for token in self.special):
             return self._ids([text])[0]
-        words = text.split(" ")
-        words[1:] = [f" {word}" for word in words[1:]]
+        first, *words = text.split(" ")
         self._learn(set(words))
-        return b"".join(map(self.known.__getitem__, words))
+        return self._ids([first])[0] + b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
         """Make sure that the ids of ``words`` are known.
 
         Punctuation after a word's last letter always starts a token of its own, so the
         word and its ending are looked up apart."""
-        if len(self.known) + 2 * len(words) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        parts = {}
-        for word in words:
-            if word not in known:
-                letters = word.rstrip(_PUNCTUATION)
-                apart = letters != word and letters[-1:].isalpha() and not any(s in word for s in self.special)
-                parts[word] = (letters, word[len(letters):]) if apart else (word,)
-        new = list({part for own in parts.values() for part in own if part not in known})
-        known.update(zip(new, self._ids(new)))
-        known.update({word: b"".join(map(known.__getitem__, own)) for word, own in parts.items() if len(own) > 1})
+        new = words.difference(self.known)
+        if len(self.known) + 2 * len(new) > KNOWN_WORDS:
+            self.older, self.known, self.endings = self.known, {}, {}
+            new = words
+        known, older, endings = self.known, self.older, self.endings
+        known.update([(word, older[word]) for word in new if word in older])
+        stems = {word: word.rstrip(_PUNCTUATION) for word in new if word not in known}
+        apart = {word: stem for word, stem in stems.items() if stem != word and stem[-1:].isalpha()}
+        unseen = {apart.get(word, word) for word in stems}.difference(known)
+        known.update([(word, older[word]) for word in unseen if word in older])
+        self._encode_words([word for word in unseen if word not in known])
+        ends = list({word[len(stem):] for word, stem in apart.items()}.difference(endings))
+        endings.update(zip(ends, self._ids(ends)))
+        known.update([(word, known[stem] + endings[word[len(stem):]]) for word, stem in apart.items()])
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode words after a space, many to a text.
+
+        Only a word's first token begins with the space, which tells the words apart.
+        Words that are empty or begin with white space would run into their neighbours."""
+        joined = [word for word in words if word and not word[0].isspace()]
+        alone = [word for word in words if not word or word[0].isspace()]
+        groups = [joined[k:k + JOINED_WORDS] for k in range(0, len(joined), JOINED_WORDS)]
+        for group, ids in zip(groups, self._ids([f" {' '.join(group)}" for group in groups])):
+            starts = 4 * np.flatnonzero(self.after_space[np.frombuffer(ids, dtype=np.uint32)])
+            if len(starts) == len(group):
+                bounds = [*starts.tolist(), len(ids)]
+                self.known.update(zip(group, [ids[a:b] for a, b in zip(bounds, bounds[1:])]))
+            else:
+                alone += group
+        self.known.update(zip(alone, self._ids([f" {word}" for word in alone])))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(spec: str) -> WordEncoder:
+    """The encoder of this Python worker, whose words serve all tasks that it runs."""
+    return WordEncoder(spec)
 
 
 def write_token_files(
@@ -90,7 +129,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        encoder = WordEncoder(Tokenizer.from_str(shared.value))
+        encoder = worker_encoder(shared.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for start in range(0, len(batch), 256):
