@@ -256,21 +256,29 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         found = found.where("string IS NULL").select("id", "start", "end").union(shared)
     found = found.select("id", "start", "end")
     whole = copies.where(F.col("n_bytes") >= LENGTH).select("id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
-    sorted_ = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return found.union(whole).groupBy("id").agg(sorted_.alias("all")).select("id", _merged(F.col("all")).alias("spans"))
+    every = F.collect_list(F.struct("start", "end"))
+    return found.union(whole).groupBy("id").agg(every.alias("all")).select("id", _merged(F.col("all")).alias("spans"))
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted ranges with those that overlap or touch made one."""
-    start = F.array().cast("array<struct<start: bigint, end: bigint>>")
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when(span["start"] <= last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(
-            F.concat(done, F.array(span)))
-
-    return F.aggregate(spans, start, add)
+    """The ranges in ascending order, with those that overlap or touch made one."""
+
+    @F.arrow_udf("array<struct<start: long, end: long>>")
+    def merge(rows: pa.Array) -> pa.Array:
+        starts, ends, counts = [], [], [0]
+        for row in rows:
+            first, last = (row.values.field(name).to_numpy() for name in ("start", "end"))
+            order = first.argsort()
+            first, reach = first[order], np.maximum.accumulate(last[order])
+            gap = first[1:] > reach[:-1]
+            starts.append(first[np.append(True, gap)])
+            ends.append(reach[np.append(gap, True)])
+            counts.append(len(starts[-1]))
+        merged = pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(side or [[]]), pa.int64()) for side in (starts, ends)], names=["start", "end"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), merged)
+
+    return merge(spans)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
