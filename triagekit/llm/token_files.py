@@ -39,7 +39,7 @@ JOINED_WORDS = 100
 # How byte-level vocabularies write a space.
 SPACE = "\u0120"
 
-_RUN_WITH_SPACE = re.compile(r"\s (?:\s|$)")
+_RUN_WITH_SPACE = re.compile(r" (?<=\s )(?:\s|$)")
 _PUNCTUATION = string.punctuation
 
 
@@ -66,13 +66,16 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if _RUN_WITH_SPACE.search(text) or any(token in text for token in self.special):
-            return self._ids([text])[0]
-        first, *words = text.split(" ")
-        self._learn(set(words))
-        return self._ids([first])[0] + b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [[text] if _RUN_WITH_SPACE.search(text) or any(token in text for token in self.special)
+                 else text.split(" ") for text in texts]
+        starts = self._ids([words[0] for words in split])
+        for words in split:
+            del words[0]
+        self._learn(set().union(*split))
+        find = self.known.__getitem__
+        return [start + b"".join(map(find, words)) for start, words in zip(starts, split)]
 
     def _learn(self, words: set[str]) -> None:
         """Make sure that the ids of ``words`` are known.
@@ -134,7 +137,7 @@ def write_token_files(
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                rows = [encoder.encode(value.as_py() or "") + end for value in part.column("text")]
+                rows = [ids + end for ids in encoder.encode([text or "" for text in part.column("text").to_pylist()])]
                 offsets = np.cumsum([0, *[len(row) // 4 for row in rows]], dtype=np.int32)
                 ids = pa.array(np.frombuffer(b"".join(rows), dtype="<i4"))
                 yield pa.RecordBatch.from_arrays(
