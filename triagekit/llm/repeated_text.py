@@ -234,10 +234,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     copies = materialize(sampled.select("id", "content", "n_bytes").join(broadcast_if_small(equal), "content"), "copies")
     single = sampled.join(broadcast_if_small(copies.where("id <> first").select("id")), "id", "left_anti")
     pieces = single.select("id", F.inline("pieces"))
-    repeated = pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1")
+    # As a table of its own it can go to every task or, when large, join by a plain shuffle,
+    # in which Spark divides a rank that very many pieces have.
+    repeated = materialize(pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1"), "repeated-ranks")
     # Small buckets are whole and have part -1.
     part = F.when(F.col("n") > BUCKET, F.pmod(F.xxhash64("id", "at"), F.ceil(F.col("n") / BUCKET))).otherwise(-1).cast("int")
-    places = materialize(pieces.join(repeated, "rank").withColumn("part", part).groupBy("id").agg(
+    places = materialize(pieces.join(broadcast_if_small(repeated), "rank").withColumn("part", part).groupBy("id").agg(
         F.collect_list(F.struct("at", "rank", "part")).alias("places"), F.max("part").alias("most")), "places")
     divided = not places.where("most >= 0").isEmpty()
     places = places.drop("most")
