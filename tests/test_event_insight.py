@@ -96,6 +96,14 @@ def test_fields_without_events_say_nothing(spark, data_dir):
     assert len(found) == 15 and all(tuple(r)[1:] == (0, None, None) for r in found)
 
 
+def test_copies_are_dropped_in_parts_of_bounded_size(spark):
+    events = spark.createDataFrame([(k % 3, "benign") for k in range(9)], "event_id long, label_binary string")
+    once = fields._each_event_once(events)
+    assert sorted(map(tuple, once.collect())) == [(k, "benign") for k in range(3)]
+    first_steps = once._jdf.queryExecution().executedPlan().toString().split("Aggregate")[-1]
+    assert "REBALANCE" in first_steps
+
+
 def _linked(a: list[str], b: list[str]) -> bool:
     return len(a) == len(b) and sum(x != y for x, y in zip(a, b)) <= 1
 

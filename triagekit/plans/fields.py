@@ -15,6 +15,14 @@ from triagekit.session import materialize
 ONE_IN = 10_000
 
 
+def _each_event_once(rows: DataFrame) -> DataFrame:
+    """One row per event of ``rows``, whose copies are equal.
+
+    Copies are first dropped in parts of even, bounded size, so no task has to sort a whole
+    input file's rows, and an event with very many copies doesn't fill one task."""
+    return rows.hint("rebalance").dropDuplicates([KEY_COL])
+
+
 def rule_sets(events: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     """Rules that fire together: ``rules, label_binary, events, lift`` per set and label.
 
@@ -23,7 +31,7 @@ def rule_sets(events: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     frequent than its parts.  A set counts from two events and one in ``one_in`` events."""
     names = F.array_sort(F.array_distinct(F.filter(F.split(F.coalesce("matched_rules", F.lit("")), ","), lambda name: name != "")))
     combinations = materialize(
-        events.select(KEY_COL, LABEL_COL, names.alias("all")).dropDuplicates([KEY_COL])
+        _each_event_once(events.select(KEY_COL, LABEL_COL, names.alias("all")))
         .groupBy("all").agg(*[F.count_if(F.col(LABEL_COL) == name).alias(name) for name in LABELS]), "rule-combinations")
     totals = combinations.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in LABELS]).first().asDict()
     every = sum(totals.values())
@@ -55,11 +63,11 @@ def label_information(events: DataFrame, fields: tuple[str, ...] = tuple(name fo
 
     Values are compared by the digest of the text that an example shows; NULL is a value of
     its own.  ``by_chance`` is about what an unrelated field with few values would show."""
-    shown = F.array(*[F.struct(F.lit(name).alias("field"), F.md5(F.col(name).cast("string")).alias("value")) for name in fields])
+    shown = F.array(*[F.unhex(F.md5(F.col(name).cast("string"))) for name in fields])
     counts = materialize(
-        events.select(KEY_COL, LABEL_COL, shown.alias("shown")).dropDuplicates([KEY_COL]).select(LABEL_COL, F.inline("shown"))
-        .groupBy("field", "value").agg(*[F.count_if(F.col(LABEL_COL) == name).alias(name) for name in LABELS]), "field-values")
-    totals = counts.where(F.col("field") == fields[0]).agg(*[F.sum(name).alias(name) for name in LABELS]).first().asDict()
+        _each_event_once(events.select(KEY_COL, LABEL_COL, shown.alias("shown")))
+        .select(LABEL_COL, F.posexplode("shown").alias("place", "value")).groupBy("place", "value").agg(*[F.count_if(F.col(LABEL_COL) == name).alias(name) for name in LABELS]), "field-values")
+    totals = counts.where("place = 0").agg(*[F.sum(name).alias(name) for name in LABELS]).first().asDict()
     totals = {name: n for name, n in totals.items() if n}
     every = sum(totals.values())
     names = counts.sparkSession.createDataFrame([(name,) for name in fields], "field string")
@@ -68,7 +76,8 @@ def label_information(events: DataFrame, fields: tuple[str, ...] = tuple(name fo
     with_value = reduce(lambda a, b: a + b, map(F.col, LABELS))
     terms = [F.when(F.col(name) > 0, F.col(name) / every * F.log2(F.col(name) * F.lit(every) / (with_value * F.lit(n)))).otherwise(0.0)
              for name, n in totals.items()]
-    found = counts.groupBy("field").agg(F.count("*").alias("distinct_values"), F.sum(reduce(lambda a, b: a + b, terms)).alias("bits"))
+    field = F.array(*map(F.lit, fields))[F.col("place")]
+    found = counts.groupBy(field.alias("field")).agg(F.count("*").alias("distinct_values"), F.sum(reduce(lambda a, b: a + b, terms)).alias("bits"))
     by_chance = (F.col("distinct_values") - 1) * (len(totals) - 1) / (2 * every * math.log(2))
     return found.select("field", "distinct_values", F.greatest("bits", F.lit(0.0)).alias("bits"), by_chance.alias("by_chance"))
 
