@@ -84,6 +84,9 @@ def test_streams_survive_restart(spark, data_dir, scratch):
     examples = streaming.read_stream_examples(spark, f"{scratch}/ex")
     assert examples.count() == expected.count()
     assert {r[0] for r in examples.select("split").distinct().collect()} == set(SPLITS)
+    stored = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(f"{scratch}/ex") for name in names)
+    texts = examples.agg(F.sum(F.octet_length("input") + F.octet_length("output"))).first()[0]
+    assert stored < texts / 3
 
 
 def test_command_line_with_two_exports_matches_the_job(spark, data_dir, scratch):

@@ -12,7 +12,8 @@ repeating rows:
   whole counts at any time.  No watermark: late events count like any other and
   nothing expires.
 * ``start_triage_examples`` - rendered examples appended to a JSON file sink,
-  partitioned by split.  The split is a keyed draw on the event id, so a row's
+  partitioned by split.  Captions and answers repeat in every example, so the
+  files are compressed (``.json.gz``).  The split is a keyed draw on the event id, so a row's
   split is fixed on first sight and survives restarts without any state.
 """
 
@@ -110,6 +111,7 @@ def start_triage_examples(spark: SparkSession, source_dir: str, schema: StructTy
     writer = (
         split.writeStream.format("json")
         .partitionBy("split")
+        .option("compression", "gzip")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
     )
