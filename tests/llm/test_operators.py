@@ -306,6 +306,15 @@ def test_rare_secrets_train_the_network_in_a_large_table(spark):
     assert again.threshold == model.threshold and (again.out == model.out).all()
 
 
+def test_every_candidate_takes_part_in_training(spark):
+    # Names made up for this test, each in a document of its own.
+    name = F.concat(F.lit("plain_words_of_document_"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    docs = spark.range(20_000).select("id", name.alias("text"))
+    whole = train_secret_model(docs)
+    for left_out in (5, 19_999):
+        assert (train_secret_model(docs.where(docs["id"] != left_out)).out != whole.out).any()
+
+
 def test_network_finds_secrets_that_no_pattern_names(spark):
     # Keys and names made up for this test: random characters against texts of ordinary words.
     rng = random.Random(3)

@@ -6,29 +6,29 @@ key characters, and those of 8 or more that hold a digit and a letter or a capit
 A convolutional network reads a candidate's characters and those around it and adds the
 ones that look like secrets.
 
-The network learns from the patterns' findings and from the candidates that no pattern
-reports.  Both are looked for in all documents, and a bounded sample is taken of each, so
-rare findings count in a table of any size.  Since the findings have few shapes, made-up
-keys of many alphabets and lengths join them, and made-up names, dates and numbers join the
-other side, both in surroundings taken from the texts.  A held-out part calibrates the
-scores (Platt scaling) and sets the threshold: the highest one that still finds
-``LEAST_RECALL`` of the held-out secrets.  Every span has its score, for callers that want
-fewer.
+The network learns from all of the patterns' findings and from all candidates that no
+pattern reports.  They are dealt into parts; in each round every part trains the network on
+all its pieces, and the parts' weights are averaged.  Since the findings have few shapes,
+made-up keys of many alphabets and lengths join them, and made-up names, dates and numbers
+join the other side, both in surroundings taken from the texts.  A quarter of the pieces is
+held out; all of these calibrate the scores (Platt scaling) and set the threshold: the
+highest one that still finds ``LEAST_RECALL`` of the held-out secrets.  Every span has its
+score, for callers that want fewer.
 
 Positions are code points, ends exclusive.  NULL texts have no spans.
 """
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +45,12 @@ _CANDIDATE = re.compile(
     r"|(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9]|[A-Za-z+/_=-]*[a-z][A-Z])[A-Za-z0-9+/_=-]{8,15})")
 _WORDS = ("password", "passwd", "secret", "token", "api")
 
-# Findings, and as many other candidates, that the network learns from at most.
-TRAINING_SIDE = 4_000
-# Made-up keys, and as many names, that it learns from besides.
+# Pieces of one part, about, unless there are more than MOST_PARTS of them.
+PART_PIECES, MOST_PARTS = 8_000, 1_000
+# Made-up keys, and as many names, that join every part.
 MADE_UP = 4_000
+# Passes over all pieces, and steps that a part takes in each at least.
+ROUNDS, LEAST_STEPS = 3, 200
 LEAST_RECALL = 0.95
 # Characters before a piece of a candidate, in it, and after it.
 BEFORE, PIECE, AFTER = 16, 48, 8
@@ -123,9 +125,9 @@ def made_up_name(rng: random.Random) -> str:
             return name
 
 
-def _made_up_pieces(surroundings: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+def _made_up_pieces(surroundings: list[bytes], seed: int) -> tuple[list[bytes], list[bytes]]:
     """``MADE_UP`` names and keys, each between the characters around some candidate."""
-    rng, sides = random.Random(11), ([], [])
+    rng, sides = random.Random(seed), ([], [])
     for make, side in zip((made_up_name, made_up_key), sides):
         for _ in range(MADE_UP):
             around = rng.choice(surroundings) if surroundings else b" ".ljust(BEFORE + PIECE + AFTER)
@@ -134,6 +136,9 @@ def _made_up_pieces(surroundings: list[bytes]) -> tuple[list[bytes], list[bytes]
     return sides
 
 
+_WEIGHTS = ("embed", "conv", "bias", "out")
+
+
 @dataclass
 class SecretModel:
     """Character embedding, convolution and output weights, calibration and threshold."""
@@ -146,115 +151,145 @@ class SecretModel:
     threshold: float = 1.1
 
     def _forward(self, chars: np.ndarray) -> tuple[np.ndarray, ...]:
-        windows = np.lib.stride_tricks.sliding_window_view(chars, WIDTH, axis=1)
-        inputs = self.embed[windows].reshape(*windows.shape[:2], -1)
+        windows = np.lib.stride_tricks.sliding_window_view(self.embed[chars], WIDTH, axis=1)
+        inputs = windows.swapaxes(2, 3).reshape(*windows.shape[:2], -1)
         active = np.maximum(inputs @ self.conv + self.bias, 0)
         pooled = np.concatenate([active.max(axis=1), active.mean(axis=1), np.ones((len(chars), 1))], axis=1)
-        return windows, inputs, active, pooled, pooled @ self.out
+        return inputs, active, pooled, pooled @ self.out
+
+    def logits(self, chars: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._forward(chars[k:k + 512])[-1] for k in range(0, len(chars), 512)])
 
     def score(self, pieces: list[bytes]) -> np.ndarray:
         """Calibrated probability that each piece belongs to a secret."""
-        chars = np.frombuffer(b"".join(pieces), dtype=np.uint8).reshape(len(pieces), -1)
-        logits = np.concatenate([self._forward(chars[k:k + 512])[-1] for k in range(0, len(chars), 512)])
-        return 1 / (1 + np.exp(-np.clip(self.scale[0] * logits + self.scale[1], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.scale[0] * self.logits(_chars(pieces)) + self.scale[1], -30, 30)))
 
 
-def _fit_network(chars: np.ndarray, labels: np.ndarray, steps: int = 600) -> SecretModel:
-    """Adam on the logistic loss, with both classes equally often in every batch."""
+def _new_network() -> SecretModel:
     rng = np.random.default_rng(11)
-    model = SecretModel(rng.normal(0, 0.3, (128, EMBEDDED)), rng.normal(0, 0.2, (WIDTH * EMBEDDED, FILTERS)),
-                        np.zeros(FILTERS), np.zeros(2 * FILTERS + 1))
-    names = ("embed", "conv", "bias", "out")
-    first, second = ({n: np.zeros_like(getattr(model, n)) for n in names} for _ in range(2))
-    sides = [np.flatnonzero(labels == side) for side in (0, 1)]
+    return SecretModel(rng.normal(0, 0.3, (128, EMBEDDED)), rng.normal(0, 0.2, (WIDTH * EMBEDDED, FILTERS)),
+                       np.zeros(FILTERS), np.zeros(2 * FILTERS + 1))
+
+
+def _fit_network(model: SecretModel, chars: np.ndarray, labels: np.ndarray, speed: float, seed: int) -> SecretModel:
+    """Adam on the logistic loss over every piece, with both classes equally often in every batch."""
+    rng, model = np.random.default_rng(seed), replace(model)
+    first, second = ({n: np.zeros_like(getattr(model, n)) for n in _WEIGHTS} for _ in range(2))
+    sides = [rng.permutation(np.flatnonzero(labels == side)) for side in (0, 1)]
+    steps = max(LEAST_STEPS, *(-(-len(side) // 32) for side in sides))
     for step in range(1, steps + 1):
-        rows = np.concatenate([rng.choice(side, 32) for side in sides])
+        rows = np.concatenate([side.take(range(32 * step - 32, 32 * step), mode="wrap") for side in sides])
         batch = chars[rows].copy()
         batch[rng.random(len(rows)) < 0.5, :BEFORE] = 0  # the candidate alone must often do
-        windows, inputs, active, pooled, logits = model._forward(batch)
+        inputs, active, pooled, logits = model._forward(batch)
         error = (1 / (1 + np.exp(-logits)) - labels[rows]) / len(rows)
         back = error[:, None] * model.out
         flow = np.repeat(back[:, None, FILTERS:2 * FILTERS] / active.shape[1], active.shape[1], axis=1)
         peak = active.argmax(axis=1)
         flow[np.arange(len(rows))[:, None], peak, np.arange(FILTERS)] += back[:, :FILTERS]
         flow *= active > 0
-        embed = np.zeros_like(model.embed)
-        np.add.at(embed, windows, (flow @ model.conv.T).reshape(*windows.shape, EMBEDDED))
+        into = (flow @ model.conv.T).reshape(*flow.shape[:2], WIDTH, EMBEDDED)
+        letters = np.zeros((*batch.shape, EMBEDDED))
+        for k in range(WIDTH):
+            letters[:, k:k + flow.shape[1]] += into[:, :, k]
+        embed = np.column_stack([np.bincount(batch.ravel(), part, len(model.embed)) for part in letters.reshape(-1, EMBEDDED).T])
         slopes = {"out": pooled.T @ error, "bias": flow.sum(axis=(0, 1)), "embed": embed,
                   "conv": np.tensordot(inputs, flow, axes=([0, 1], [0, 1]))}
-        for name in names:
+        for name in _WEIGHTS:
             first[name] = 0.9 * first[name] + 0.1 * slopes[name]
             second[name] = 0.999 * second[name] + 0.001 * slopes[name] ** 2
-            rate = 0.01 * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+            rate = speed * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
             setattr(model, name, getattr(model, name) - rate * first[name] / (np.sqrt(second[name]) + 1e-8))
     return model
 
 
-def _calibrate(model: SecretModel, chars: np.ndarray, labels: np.ndarray) -> None:
-    """Platt scaling with smoothed targets, then the threshold."""
+def _calibrate(model: SecretModel, chars: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> None:
+    """Platt scaling with smoothed targets, then the threshold.  Each row stands for ``counts`` pieces."""
     logits = model._forward(chars)[-1]
-    positive, negative = labels.sum(), (1 - labels).sum()
+    counts = np.ones(len(labels)) if counts is None else counts
+    positive, negative = counts[labels == 1].sum(), counts[labels == 0].sum()
     goal = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
     weight = np.array([1.0, 0.0])
     rows = np.column_stack([logits, np.ones(len(logits))])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weight, -30, 30)))
-        bend = rows.T @ (rows * (chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
-        weight = weight - np.clip(np.linalg.solve(bend, rows.T @ (chance - goal)), -1, 1)
+        bend = rows.T @ (rows * (counts * chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
+        weight = weight - np.clip(np.linalg.solve(bend, rows.T @ (counts * (chance - goal))), -1, 1)
     model.scale = (max(float(weight[0]), 1e-3), float(weight[1]))
     scores = 1 / (1 + np.exp(-np.clip(model.scale[0] * logits + model.scale[1], -30, 30)))
-    found = np.sort(scores[labels == 1])
-    model.threshold = float(found[int((1 - LEAST_RECALL) * len(found))])
-
-
-class _Sample:
-    """The ``TRAINING_SIDE`` different pieces with the smallest hashes.
-
-    Samples of parts of a table hold the sample of the whole, however it is divided."""
-
-    def __init__(self) -> None:
-        self.kept: dict[bytes, bytes] = {}
-        self.limit = b"\xff" * 9
+    order = np.flatnonzero(labels == 1)[np.argsort(scores[labels == 1])]
+    missed = int((1 - LEAST_RECALL) * positive)
+    model.threshold = float(scores[order[np.searchsorted(np.cumsum(counts[order]), missed, side="right")]])
 
-    def add(self, piece: bytes) -> None:
-        rank = hashlib.blake2b(piece, digest_size=8).digest()
-        if rank < self.limit:
-            self.kept[rank] = piece
-            if len(self.kept) >= 2 * TRAINING_SIDE:
-                self.shrink()
 
-    def shrink(self) -> None:
-        self.kept = dict(sorted(self.kept.items())[:TRAINING_SIDE])
-        if len(self.kept) == TRAINING_SIDE:
-            self.limit = max(self.kept)
+def _chars(pieces: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces), dtype=np.uint8).reshape(len(pieces), BEFORE + PIECE + AFTER)
 
 
-def _training_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Samples of the findings and of the other candidates in one part of a table."""
-    sides = (_Sample(), _Sample())
+def _candidate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different findings and other candidates of each batch of texts."""
     for batch in batches:
+        found = set()
         for value in batch.column(0):
             text = value.as_py() or ""
-            for start, end, reported in candidates(text, pattern_spans(text)):
-                sides[reported].add(_piece(text, start, end))
-    for reported, side in enumerate(sides):
-        side.shrink()
+            found.update((int(reported), _piece(text, start, end)) for start, end, reported in candidates(text, pattern_spans(text)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([reported] * len(side.kept), pa.int32()), pa.array(side.kept.keys(), pa.binary()),
-             pa.array(side.kept.values(), pa.binary())], names=["reported", "rank", "chars"])
+            [pa.array([side for side, _ in found], pa.int32()), pa.array([piece for _, piece in found], pa.binary())],
+            names=["secret", "chars"])
+
+
+def _with_made_up(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+    """All pieces of a part and its made-up ones; every fourth is held out."""
+    own = [sorted(part.filter(pc.equal(part["secret"], side))["chars"].to_pylist()) for side in (0, 1)]
+    sides = [a + b for a, b in zip(own, _made_up_pieces(own[0], key[0].as_py()))]
+    n = sum(map(len, sides))
+    return pa.table({"part": pa.array([key[0].as_py()] * n, pa.int64()), "place": pa.array(range(n), pa.int64()),
+                     "secret": pa.array(np.repeat([0, 1], [len(side) for side in sides]), pa.int32()),
+                     "chars": pa.array(sides[0] + sides[1], pa.binary())})
+
+
+def _training_parts(docs: DataFrame, text: str) -> DataFrame:
+    """``part, place, secret, chars``: every different candidate of ``docs``, and the made-up ones."""
+    spark = docs.sparkSession
+    found = materialize(docs.select(docs[text]).mapInArrow(_candidate_pieces, "secret int, chars binary").distinct(), "candidates")
+    parts = min(MOST_PARTS, found.count() // PART_PIECES + 1)
+    dealt = found.select(F.pmod(F.xxhash64("chars"), F.lit(parts)).alias("part"), "secret", "chars")
+    # A row without a piece gives every part its made-up ones, also in a table without candidates.
+    every = dealt.union(spark.range(parts).selectExpr("id", "CAST(NULL AS int)", "CAST(NULL AS binary)"))
+    return materialize(every.groupBy("part").applyInArrow(_with_made_up, "part long, place long, secret int, chars binary"), "training-parts")
+
+
+def _learner(start: SecretModel, turn: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+    """The weights that each part reaches from those of ``start``; later rounds take smaller steps."""
+
+    def learn(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        number, part = key[0].as_py(), part.sort_by("place")
+        fitted = _fit_network(start, _chars(part["chars"].to_pylist()), part["secret"].to_numpy(), 0.01 / 2 ** turn, ROUNDS * number + turn)
+        return pa.table({"part": [number], **{name: [getattr(fitted, name).ravel()] for name in _WEIGHTS}})
+
+    return learn
 
 
 def train_secret_model(docs: DataFrame, text: str = "text") -> SecretModel:
-    """Learn from samples of all findings and of all other candidates in ``docs``, and from made-up ones."""
-    found = materialize(docs.select(docs[text]).mapInArrow(_training_pieces, "reported int, rank binary, chars binary"), "candidates")
-    sides = [[bytes(r["chars"]) for r in found.where(F.col("reported") == side).distinct()
-              .orderBy("rank", "chars").limit(TRAINING_SIDE).collect()] for side in (0, 1)]
-    sides = [own + more for own, more in zip(sides, _made_up_pieces(sides[0]))]
-    labels = np.repeat([0, 1], [len(side) for side in sides])
-    chars = np.frombuffer(b"".join(sides[0] + sides[1]), dtype=np.uint8).reshape(len(labels), -1)
-    held_out = np.arange(len(labels)) % 4 == 0
-    model = _fit_network(chars[~held_out], labels[~held_out])
-    _calibrate(model, chars[held_out], labels[held_out])
+    """Learn from all findings and all other candidates in ``docs``, and from made-up ones."""
+    parts, model = _training_parts(docs, text), _new_network()
+    for turn in range(ROUNDS):
+        fitted = parts.where("place % 4 <> 0").groupBy("part").applyInArrow(
+            _learner(model, turn), "part long, " + ", ".join(f"{name} array<double>" for name in _WEIGHTS)).collect()
+        fitted.sort(key=lambda row: row["part"])
+        model = SecretModel(*[np.mean([row[name] for row in fitted], axis=0).reshape(getattr(model, name).shape) for name in _WEIGHTS])
+
+    def rate(part: pa.Table) -> pa.Table:
+        part = part.sort_by("place")
+        return part.select(["secret", "chars"]).append_column("logit", pa.array(model.logits(_chars(part["chars"].to_pylist()))))
+
+    # Pieces of nearly the same logit are counted together; the one with the lowest stands for them.
+    rated = parts.where("place % 4 = 0").groupBy("part").applyInArrow(rate, "secret int, chars binary, logit double")
+    held_out = rated.groupBy("secret", F.round("logit", 2).alias("near")).agg(
+        F.count("*").alias("n"), F.min(F.struct("logit", "chars"))["chars"].alias("chars")).collect()
+    held_out.sort(key=lambda row: (row["secret"], row["near"]))
+    _calibrate(model, _chars([bytes(row["chars"]) for row in held_out]), np.array([row["secret"] for row in held_out]),
+               np.array([row["n"] for row in held_out]))
     return model
 
 
