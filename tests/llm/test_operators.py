@@ -7,6 +7,7 @@ import random
 import re
 import string
 import struct
+import time
 import zlib
 from collections import Counter
 
@@ -210,6 +211,24 @@ def test_a_passage_in_most_documents_is_divided(spark, monkeypatch, scratch):
     assert 1 < max(sizes) < 150
 
 
+def test_repeated_text_leaves_no_shuffled_texts_on_disk(spark):
+    def shuffles() -> dict[str, int]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(k).getName(): files.apply(k).length() for k in range(files.size())
+                if files.apply(k).getName().endswith(".data")}
+
+    shared = _text(5, 120)
+    docs = spark.createDataFrame([(k, f"{_text(k + 100, 40)} {shared}") for k in range(600)], "doc_id long, text string")
+    before = shuffles()
+    remove_repeats(docs)
+    for _ in range(20):  # Spark removes the files in the background
+        left = sum(size for name, size in shuffles().items() if name not in before)
+        if left < 10_000:
+            break
+        time.sleep(0.5)
+    assert left < 10_000
+
+
 def test_pseudonyms_keep_formats_and_links(spark, docs):
     # Personal data made up for this test.
     rows = [(1, "card 4111 1111 1111 1111, phone +1 (017) 555-7713 on 2024-02-29 from 10.1.2.3"),

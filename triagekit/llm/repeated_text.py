@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.joins import broadcast_if_small
 from triagekit.llm.text_hash import byte_blocks, mix
-from triagekit.session import materialize
+from triagekit.session import materialize, short_lived_shuffles
 
 LENGTH = 200
 CORE = 68
@@ -286,7 +286,8 @@ def _merged(spans: Column) -> Column:
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept`` for every row: ``kept`` is what is left
     of the text, as bytes, since a cut may fall inside a character."""
-    spans = materialize(repeated_spans(docs, text, key), "repeats")
+    with short_lived_shuffles(docs.sparkSession):
+        spans = materialize(repeated_spans(docs, text, key), "repeats")
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
