@@ -403,6 +403,17 @@ def test_words_have_the_ids_of_whole_texts(scratch, monkeypatch):
             assert found == struct.pack(f"<{len(ids)}I", *ids), repr(text)
 
 
+def test_words_are_remembered_without_their_endings(scratch):
+    tokenizer = _save_tokenizer(f"{scratch}/tokens.json")
+    with open(f"{scratch}/tokens.json", encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    text = "a fox, fox. fox!) été? été ñandú's 12."
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode([text, "", text]) == [struct.pack(f"<{len(ids)}I", *ids), b"", struct.pack(f"<{len(ids)}I", *ids)]
+    assert set(encoder.known) == {"fox", "été", "ñandú's", "12."}
+    assert encoder.encode([]) == []
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     tokenizer = _save_tokenizer(f"{scratch}/tokens.json")
     more = {**texts, 1000: "fox  fox \n <|end|>!! fo<|end|> 's", 1001: "a   b don't%%% "}

@@ -15,8 +15,8 @@ NULL texts count as empty and consist of the end id alone.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import string
 import zlib
 from array import array
@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +33,24 @@ from triagekit.functions.joins import broadcast_if_small
 from triagekit.session import materialize
 
 END_ID = 2
-# Distinct words in one generation of those that a Python worker remembers.
+# A Python worker begins a new generation of remembered words when the last has more than this.
 KNOWN_WORDS = 500_000
 # New words that are encoded as one text.
 JOINED_WORDS = 100
 # How byte-level vocabularies write a space.
 SPACE = "\u0120"
+# How they write the bytes that are no visible Latin-1 characters; the others stand for themselves.
+BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
+# Bytes of text that are split into words together.
+BYTES_AT_ONCE = 8_000_000
 
-_RUN_WITH_SPACE = re.compile(r" (?<=\s )(?:\s|$)")
-_PUNCTUATION = string.punctuation
+_WHITE_SPACE = r"[\pZ\x09-\x0D\x1C-\x1F\x{85}]"
+_RUN_WITH_SPACE = rf"{_WHITE_SPACE} (?:{_WHITE_SPACE}|$)"
+
+
+def _byte_characters(word: str) -> str:
+    """A word of letters as byte-level vocabularies write its UTF-8 bytes."""
+    return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
 
 
 class WordEncoder:
@@ -55,53 +65,76 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
+        layout = json.loads(spec)
+        splitter = layout.get("pre_tokenizer") or {}
+        # Whether a word of letters alone always goes to the model in one piece, byte by byte.
+        self.whole_letters = (layout.get("normalizer") is None and splitter.get("type") == "ByteLevel"
+                              and splitter.get("use_regex", True))
         self.after_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-        # Ids of words after a space, and of the punctuation that ends them.
+        # Ids of words after a space, without the punctuation that ends them.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.endings: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[text] if _RUN_WITH_SPACE.search(text) or any(token in text for token in self.special)
-                 else text.split(" ") for text in texts]
-        starts = self._ids([words[0] for words in split])
-        for words in split:
-            del words[0]
-        self._learn(set().union(*split))
-        find = self.known.__getitem__
-        return [start + b"".join(map(find, words)) for start, words in zip(starts, split)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Make sure that the ids of ``words`` are known.
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        Texts that must be encoded whole count as a single first word."""
+        column = pa.array(texts, pa.string())
+        whole = pc.match_substring_regex(column, _RUN_WITH_SPACE)
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(column, token))
+        split = pc.split_pattern(pc.if_else(whole, "", column), " ")
+        starts = self._ids(pc.if_else(whole, column, pc.list_element(split, 0)).to_pylist())
+        first = split.offsets.to_numpy()[:-1]
+        later = np.ones(len(split.values), dtype=bool)
+        later[first] = False
+        words = split.values.filter(pa.array(later)).dictionary_encode()
+        # The place of each word's ids among those of the distinct words and, after them, the first words.
+        places = np.empty(len(later), dtype=np.int64)
+        places[later] = words.indices.to_numpy()
+        places[first] = len(words.dictionary) + np.arange(len(texts))
+        ids = pa.concat_arrays([self._word_ids(words.dictionary), pa.array(starts, pa.binary())]).take(pa.array(places))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the different ``words`` after a space.
 
         Punctuation after a word's last letter always starts a token of its own, so the
         word and its ending are looked up apart."""
-        new = words.difference(self.known)
-        if len(self.known) + 2 * len(new) > KNOWN_WORDS:
-            self.older, self.known, self.endings = self.known, {}, {}
-            new = words
-        known, older, endings = self.known, self.older, self.endings
-        known.update([(word, older[word]) for word in new if word in older])
-        stems = {word: word.rstrip(_PUNCTUATION) for word in new if word not in known}
-        apart = {word: stem for word, stem in stems.items() if stem != word and stem[-1:].isalpha()}
-        unseen = {apart.get(word, word) for word in stems}.difference(known)
-        known.update([(word, older[word]) for word in unseen if word in older])
-        self._encode_words([word for word in unseen if word not in known])
-        ends = list({word[len(stem):] for word, stem in apart.items()}.difference(endings))
-        endings.update(zip(ends, self._ids(ends)))
-        known.update([(word, known[stem] + endings[word[len(stem):]]) for word, stem in apart.items()])
+        apart = pc.match_substring_regex(words, r"\pL[[:punct:]]+$")
+        stems = pc.if_else(apart, pc.ascii_rtrim(words, string.punctuation), words).dictionary_encode()
+        endings = pc.replace_substring_regex(pc.if_else(apart, words, ""), r"(?s)^.*\pL", "").dictionary_encode()
+        stem_ids = self._learn(stems.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ending_ids = self._ids(endings.dictionary.to_pylist())
+        return pc.binary_join_element_wise(
+            pa.array(stem_ids, pa.binary()).take(stems.indices), pa.array(ending_ids, pa.binary()).take(endings.indices), b"")
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """The ids of different words after a space, which are known from now on."""
+        if len(self.known) > KNOWN_WORDS:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        new = [word for word in words if word not in known]
+        known.update({word: older[word] for word in new if word in older})
+        self._encode_words([word for word in new if word not in known])
+        return [*map(known.__getitem__, words)]
 
     def _encode_words(self, words: list[str]) -> None:
-        """Encode words after a space, many to a text.
+        """Encode words after a space: those of letters by the model alone, others many to a text.
 
         Only a word's first token begins with the space, which tells the words apart.
         Words that are empty or begin with white space would run into their neighbours."""
+        if self.whole_letters:
+            tokenize = self.tokenizer.model.tokenize
+            self.known.update({
+                word: array("I", [token.id for token in tokenize(SPACE + _byte_characters(word))]).tobytes()
+                for word in words if word.isalpha()})
+            words = [word for word in words if not word.isalpha()]
         joined = [word for word in words if word and not word[0].isspace()]
         alone = [word for word in words if not word or word[0].isspace()]
         groups = [joined[k:k + JOINED_WORDS] for k in range(0, len(joined), JOINED_WORDS)]
@@ -135,8 +168,11 @@ def write_token_files(
         encoder = worker_encoder(shared.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            group = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+            bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+            for start, stop in zip(bounds, bounds[1:]):
+                part = batch.slice(start, stop - start)
                 rows = [ids + end for ids in encoder.encode([text or "" for text in part.column("text").to_pylist()])]
                 offsets = np.cumsum([0, *[len(row) // 4 for row in rows]], dtype=np.int32)
                 ids = pa.array(np.frombuffer(b"".join(rows), dtype="<i4"))
